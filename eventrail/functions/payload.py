@@ -213,14 +213,15 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
         & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull(), F.lit(False)))
     staged = staged.withColumn("_pl_compact", F.when(F.col("_pl_whole"), compact_json_text(text)))
     wrapped, compact = F.col("_pl_wrapped"), F.col("_pl_compact")
-    staged = staged.withColumns({
-        "_pl_jvm": F.when(F.col("_pl_whole"), F.struct(
-            root_type_of(compact).alias("root_type"),
-            *[_member_text(wrapped, n).alias(c) for n, c in ROUTING_FIELDS.items()],
-            _member_string(wrapped, EVENT_ID_FIELD).alias("event_id"),
-        )),
-        "_pl_rest": _scan_payloads(F.when(candidate & ~F.col("_pl_whole"), text)),
-    })
+    # The JVM results are materialised below the Python helper, so filters on
+    # decoded columns read them instead of recomputing them.
+    staged = staged.withColumn("_pl_jvm", F.when(F.col("_pl_whole"), F.struct(
+        root_type_of(compact).alias("root_type"),
+        *[_member_text(wrapped, n).alias(c) for n, c in ROUTING_FIELDS.items()],
+        _member_string(wrapped, EVENT_ID_FIELD).alias("event_id"),
+    )))
+    staged = staged.withColumn(
+        "_pl_rest", _scan_payloads(F.when(candidate & ~F.col("_pl_whole"), text)))
     status = (F.when(F.col("_pl_blank"), F.lit("blank"))
               .when(~F.col("_pl_valid"), F.lit("corrupt"))
               .when(F.col("_pl_whole"), F.lit("ok"))

@@ -18,19 +18,21 @@ from eventrail.sources.topics import RECORD_ID
 
 def distinct_records(df: DataFrame, columns: list[str] | None = None,
                      id_cols: list[str] = RECORD_ID, deliveries: str | None = None) -> DataFrame:
-    """One row per record id with ``columns`` (copies are identical).
+    """One row per record id with ``columns``.
 
-    With ``deliveries`` set, adds that column counting the input rows of each
+    Copies of a record are identical in every column, so grouping by the id
+    together with the carried columns gives one row per record.  That keeps
+    the aggregation hash-based (no aggregation buffer holds a string) and
+    lets partial aggregation drop copies before the shuffle.  With
+    ``deliveries`` set, adds that column counting the input rows of each
     record.
     """
     if columns is None:
         columns = [c for c in df.columns if c not in id_cols]
-    aggs = [F.any_value(c).alias(c) for c in columns]
+    keys = [*id_cols, *[c for c in columns if c not in id_cols]]
     if deliveries:
-        aggs.append(F.count(F.lit(1)).alias(deliveries))
-    if not aggs:
-        return df.select(*id_cols).distinct()
-    return df.groupBy(*id_cols).agg(*aggs)
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(deliveries))
+    return df.select(*keys).distinct()
 
 
 def dedupe_redeliveries(df: DataFrame) -> DataFrame:
