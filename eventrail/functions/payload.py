@@ -178,11 +178,14 @@ def scan_payload(text: str | None) -> tuple | None:
 
 
 def _scan_batch(texts: pd.Series) -> pd.DataFrame:
-    rows = [scan_payload(t) if isinstance(t, str) else None for t in texts]
-    cols = list(PAYLOAD_FIELDS.fieldNames())
-    out = pd.DataFrame([r if r is not None else (None,) * len(cols) for r in rows],
-                       columns=cols, index=texts.index)
-    return out.astype(object).where(out.notna(), None)
+    names = PAYLOAD_FIELDS.fieldNames()
+    n = len(texts)
+    cols = {c: [None] * n for c in names}
+    values = texts.to_numpy(dtype=object)
+    for i in pd.notna(values).nonzero()[0]:
+        for c, v in zip(names, scan_payload(values[i])):
+            cols[c][i] = v
+    return pd.DataFrame(cols)
 
 
 _scan_payloads = F.pandas_udf(_scan_batch, PAYLOAD_FIELDS).asNondeterministic()
@@ -220,8 +223,11 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
         *[_member_text(wrapped, n).alias(c) for n, c in ROUTING_FIELDS.items()],
         _member_string(wrapped, EVENT_ID_FIELD).alias("event_id"),
     )))
-    staged = staged.withColumn(
-        "_pl_rest", _scan_payloads(F.when(candidate & ~F.col("_pl_whole"), text)))
+    # Referencing _pl_jvm in the helper's argument (it is NULL exactly when the
+    # payload is not whole) keeps its projection below the Python node, where
+    # pushed-down filters cannot reach and re-inline it.
+    staged = staged.withColumn("_pl_rest", _scan_payloads(F.when(
+        candidate & ~F.col("_pl_whole") & F.col("_pl_jvm").isNull(), text)))
     status = (F.when(F.col("_pl_blank"), F.lit("blank"))
               .when(~F.col("_pl_valid"), F.lit("corrupt"))
               .when(F.col("_pl_whole"), F.lit("ok"))

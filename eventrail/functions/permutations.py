@@ -52,6 +52,26 @@ def permutation_at(chars: Column, rank: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), n - 1), init, step, lambda acc: acc["out"])
 
 
+def lehmer_positions(n: Column, rank: Column) -> Column:
+    """Positions 0..n-1 in the arrangement of lexicographic rank ``rank``."""
+    init = F.struct(F.sequence(F.lit(0), n - 1).alias("rest"),
+                    F.array().cast("array<int>").alias("out"))
+
+    def step(acc, i):
+        digit = (F.floor(rank / F.factorial(n - 1 - i)) % (n - i)).cast("int")
+        return F.struct(
+            F.filter(acc["rest"], lambda _, j: j != digit).alias("rest"),
+            F.concat(acc["out"], F.array(F.element_at(acc["rest"], digit + 1))).alias("out"))
+
+    return F.aggregate(F.sequence(F.lit(0), n - 1), init, step, lambda acc: acc["out"])
+
+
+def pick_positions(chars: Column, positions: Column, max_len: int) -> Column:
+    """Join ``chars`` taken at ``positions`` (at most ``max_len`` of them) into a string."""
+    return F.concat_ws("", *[F.try_element_at(chars, F.try_element_at(positions, F.lit(i)) + 1)
+                             for i in range(1, max_len + 1)])
+
+
 def signature(word: Column) -> Column:
     """The word's code points sorted by code point value and joined.
 

@@ -2,10 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrail.functions.permutations import (code_points, permutation_at, permutation_count)
+from eventrail.functions.permutations import code_points, lehmer_positions, pick_positions
+
+
+# Broadcast the table of position permutations only while it is provably
+# small: sum of n! for n <= max_len rows (46,234 for max_len 8).
+MAX_BROADCAST_PERMUTATIONS = 500_000
+
+
+def position_permutations(spark: SparkSession, max_len: int) -> DataFrame:
+    """Every arrangement of positions 0..n-1, for n = 0..max_len, with its rank.
+
+    Built with Spark from the rule alone; rows number sum of n! for n <= max_len.
+    """
+    parts = []
+    for n in range(max_len + 1):
+        parts.append(spark.range(math.factorial(n)).select(
+            F.lit(n).alias("n"), F.col("id").alias("rank"),
+            (F.array().cast("array<int>") if n == 0 else
+             lehmer_positions(F.lit(n), F.col("id"))).alias("positions")))
+    table = parts[0]
+    for p in parts[1:]:
+        table = table.unionByName(p)
+    return table
 
 
 def explode_permutations(df: DataFrame, col: str = "word", max_len: int = 8,
@@ -14,17 +38,20 @@ def explode_permutations(df: DataFrame, col: str = "word", max_len: int = 8,
 
     Values longer than ``max_len`` code points (and NULLs) yield no rows; use
     ``too_long`` to set them aside.  The empty string yields one empty row.
-    Generation is a narrow explode: each value's rows are made in the task
-    that reads it.
+    Each value is joined by its length to the arrangements of positions of
+    that length (a small table, broadcast when provably small), and the
+    characters are picked with plain array lookups in generated code.
     """
+    table = position_permutations(df.sparkSession, max_len)
+    if sum(math.factorial(n) for n in range(max_len + 1)) <= MAX_BROADCAST_PERMUTATIONS:
+        table = F.broadcast(table)
     chars = code_points(F.col(col))
-    ok = F.col(col).isNotNull() & (F.size(chars) <= max_len)
-    n = F.size(chars)
-    ranks = F.when(n == 0, F.array(F.lit(0).cast("long"))).otherwise(
-        F.sequence(F.lit(0).cast("long"), permutation_count(F.col(col)) - 1))
-    return (df.where(ok).withColumn(rank, F.explode(ranks))
-            .withColumn(out, F.when(n == 0, F.lit("")).otherwise(
-                permutation_at(code_points(F.col(col)), F.col(rank)))))
+    words = df.where(F.col(col).isNotNull()).withColumn("_pm_n", F.size(chars)).where(
+        F.col("_pm_n") <= max_len)
+    joined = words.join(table.withColumnRenamed("n", "_pm_n").withColumnRenamed("rank", rank),
+                        "_pm_n")
+    return joined.withColumn(out, pick_positions(code_points(F.col(col)), F.col("positions"), max_len)) \
+        .drop("_pm_n", "positions")
 
 
 def too_long(df: DataFrame, col: str = "word", max_len: int = 8) -> DataFrame:

@@ -38,9 +38,24 @@ RECORD_COLS = ["topic", "part_no", "seq"]
 # ----------------------------------------------------------------- pipeline
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input read as fewer splits than the cluster has cores.
+
+    Decoding is CPU-bound; a small table landed as a few large row groups
+    would otherwise decode on a few cores.  Large inputs already have many
+    more splits than cores and are left alone (no shuffle).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode(raw: DataFrame) -> DataFrame:
     """Add key_text and the decoded payload columns to raw envelope rows."""
-    return with_payload(raw).withColumn("key_text", decode_text("key"))
+    return with_payload(spread(raw)).withColumn("key_text", decode_text("key"))
 
 
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
