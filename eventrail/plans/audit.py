@@ -151,3 +151,79 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def committed(spark: SparkSession, data_dir: str, app_id: str, topic: str | None = None) -> DataFrame:
     return committed_positions(read_table(spark, data_dir, "consumer_commits"), app_id, topic)
+
+
+# ------------------------------------------------------------------ SQL oracles
+# The same results stated in DuckDB SQL over the input tables, for testing.
+
+_ROUTER_ROWS = "(SELECT * FROM inbound_records WHERE topic IN ('shop_web', 'shop_app'))"
+_ROUTER_RECORDS = f"(SELECT DISTINCT topic, part_no, seq, ts, key, value FROM {_ROUTER_ROWS})"
+
+READ_ROUTER_TOPICS_SQL = f"SELECT topic, part_no, seq, ts, key, value FROM {_ROUTER_ROWS}"
+
+DEDUPE_REDELIVERIES_SQL = f"""
+SELECT topic, part_no, seq, ts, key, value, count(*) AS deliveries
+FROM {_ROUTER_ROWS} GROUP BY topic, part_no, seq, ts, key, value
+"""
+
+PARTITION_PROGRESS_SQL = f"""
+SELECT topic, part_no, count(DISTINCT seq) AS records, count(*) AS deliveries,
+       min(seq) AS min_seq, max(seq) AS max_seq,
+       max(seq) - min(seq) + 1 - count(DISTINCT seq) AS missing_offsets,
+       min(ts) AS min_ts, max(ts) AS max_ts
+FROM {_ROUTER_ROWS} GROUP BY topic, part_no
+"""
+
+LATE_EVENTS_BY_PARTITION_SQL = f"""
+SELECT topic, part_no, count(*) AS records,
+       count(*) FILTER (WHERE ts < prev_max) AS late_records,
+       max(epoch_us(prev_max) - epoch_us(ts)) FILTER (WHERE ts < prev_max) AS max_lateness_us
+FROM (SELECT *, max(ts) OVER (PARTITION BY topic, part_no ORDER BY seq
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+      FROM {_ROUTER_RECORDS})
+GROUP BY topic, part_no
+"""
+
+PAYLOAD_SIZE_PROFILE_SQL = f"""
+SELECT topic, count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       sum(octet_length(value)) AS total_bytes, min(octet_length(value)) AS min_bytes,
+       max(octet_length(value)) AS max_bytes, avg(octet_length(value)) AS avg_bytes
+FROM {_ROUTER_RECORDS} GROUP BY topic
+"""
+
+PARTITION_KEY_SKEW_SQL = f"""
+WITH per_key AS (SELECT topic, part_no, key, count(*) AS n FROM {_ROUTER_RECORDS}
+                 GROUP BY topic, part_no, key),
+parts AS (SELECT topic, part_no, sum(n) AS records FROM per_key GROUP BY topic, part_no),
+tops AS (SELECT topic, part_no, key AS top_key, n AS top_key_records FROM (
+           SELECT *, row_number() OVER (PARTITION BY topic, part_no ORDER BY n DESC, key) AS rn
+           FROM per_key WHERE key IS NOT NULL) WHERE rn = 1)
+SELECT p.topic, p.part_no, p.records,
+       p.records / sum(p.records) OVER (PARTITION BY p.topic) AS share,
+       t.top_key, t.top_key_records
+FROM parts p LEFT JOIN tops t USING (topic, part_no)
+"""
+
+PRODUCER_RETRY_PAIRS_SQL = f"""
+SELECT topic, part_no, seq, prev_seq, ts, prev_ts FROM (
+  SELECT *, lag(seq) OVER w AS prev_seq, lag(ts) OVER w AS prev_ts,
+         lag(key) OVER w AS prev_key, lag(value) OVER w AS prev_value
+  FROM {_ROUTER_RECORDS} WINDOW w AS (PARTITION BY topic, part_no ORDER BY seq))
+WHERE prev_seq IS NOT NULL AND key IS NOT DISTINCT FROM prev_key
+  AND value IS NOT DISTINCT FROM prev_value
+"""
+
+CONSUMER_LAG_SQL = """
+WITH offsets AS (
+  SELECT topic, part_no, min(seq) AS min_seq, max(seq) AS max_seq FROM (
+    SELECT topic, part_no, seq FROM inbound_records
+    UNION ALL SELECT topic, part_no, seq FROM state_changes) GROUP BY topic, part_no),
+readers AS (SELECT DISTINCT app_id, topic FROM consumer_commits),
+latest AS (SELECT app_id, topic, part_no,
+                  arg_max(committed_seq, (committed_at, committed_seq)) AS committed_seq
+           FROM consumer_commits GROUP BY app_id, topic, part_no)
+SELECT r.app_id, r.topic, o.part_no, l.committed_seq, o.max_seq + 1 AS end_offset,
+       o.max_seq + 1 - coalesce(l.committed_seq, o.min_seq) AS lag
+FROM readers r JOIN offsets o USING (topic)
+LEFT JOIN latest l ON l.app_id = r.app_id AND l.topic = r.topic AND l.part_no = o.part_no
+"""

@@ -54,3 +54,10 @@ def distinct_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_numbers_per_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named list collapsed to its distinct readings (NULL once per list)."""
     return distinct_values(read_table(spark, data_dir, "number_lists"), ["list_name", "n"])
+
+
+# ------------------------------------------------------------------ SQL oracles
+# The same results stated in DuckDB SQL over the input tables, for testing.
+
+DISTINCT_NUMBERS_SQL = "SELECT DISTINCT n FROM number_lists"
+DISTINCT_NUMBERS_PER_LIST_SQL = "SELECT DISTINCT list_name, n FROM number_lists"

@@ -182,3 +182,16 @@ def quarantine_preview(classified: DataFrame) -> DataFrame:
     """Records set aside by a run, with the key as text."""
     return classified.where(F.col("outcome").isin("corrupt", "invalid", "oversize")).select(
         *R.RECORD_COLS, "outcome", decode_text(F.col("key").cast("binary")).alias("key"))
+
+
+# ------------------------------------------------------------------ SQL oracles
+# The same results stated in DuckDB SQL over the input tables, for testing.
+
+INCREMENTAL_NEW_RECORDS_SQL = """
+WITH pos AS (SELECT part_no, arg_max(committed_seq, (committed_at, committed_seq)) AS from_seq
+             FROM consumer_commits WHERE app_id = 'banner-router-audit' AND topic = 'shop_web'
+             GROUP BY part_no)
+SELECT DISTINCT r.topic, r.part_no, r.seq, r.ts, r.key, r.value
+FROM inbound_records r LEFT JOIN pos p USING (part_no)
+WHERE r.topic = 'shop_web' AND (p.from_seq IS NULL OR r.seq >= p.from_seq)
+"""

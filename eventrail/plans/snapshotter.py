@@ -158,3 +158,122 @@ def write_snapshot_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     write_topic(snaps, out, SNAPSHOT_TOPIC)
     return read_topic(spark, out, SNAPSHOT_TOPIC).select(
         "topic", "part_no", "tick_seq", "ts", "key", "value")
+
+
+# ------------------------------------------------------------------ SQL oracles
+# The same results stated in DuckDB SQL over the input tables, for testing.
+
+_DISTINCT_CHANGES = "(SELECT DISTINCT topic, part_no, seq, ts, key, value FROM state_changes)"
+
+REPLAY_STATE_TOPIC_SQL = f"SELECT * FROM {_DISTINCT_CHANGES}"
+
+LATEST_VALUE_BY_KEY_SQL = f"""
+SELECT key, part_no, seq, ts, value, value IS NULL AS deleted FROM (
+  SELECT *, row_number() OVER (PARTITION BY part_no, key ORDER BY seq DESC) AS rn
+  FROM {_DISTINCT_CHANGES} WHERE key IS NOT NULL) WHERE rn = 1
+"""
+
+STATE_TABLE_UPSERT_SQL = f"""
+SELECT part_no, key, value, seq, ts FROM ({LATEST_VALUE_BY_KEY_SQL}) WHERE value IS NOT NULL
+"""
+
+COMPACT_CHANGELOG_SQL = f"""
+SELECT topic, part_no, seq, ts, key, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY part_no, key ORDER BY seq DESC) AS rn
+  FROM {_DISTINCT_CHANGES} WHERE key IS NOT NULL) WHERE rn = 1
+"""
+
+STATE_AS_OF_TIME_SQL = f"""
+SELECT part_no, key, value, seq, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY part_no, key ORDER BY seq DESC) AS rn
+  FROM {_DISTINCT_CHANGES}
+  WHERE key IS NOT NULL AND ts < TIMESTAMPTZ '2025-06-09 00:00:00+00')
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+STATE_VALUE_HISTORY_SQL = f"""
+SELECT part_no, key, value, seq AS from_seq, ts AS from_ts, to_seq, to_ts FROM (
+  SELECT *, lead(seq) OVER w AS to_seq, lead(ts) OVER w AS to_ts
+  FROM {_DISTINCT_CHANGES} WHERE key IS NOT NULL
+  WINDOW w AS (PARTITION BY part_no, key ORDER BY seq))
+WHERE value IS NOT NULL
+"""
+
+STATE_MISSES_SQL = f"""
+SELECT part_no, seq, ts, key,
+       (lag(seq) OVER w IS NULL OR lag(value) OVER w IS NULL) AS miss
+FROM {_DISTINCT_CHANGES} WHERE key IS NOT NULL
+WINDOW w AS (PARTITION BY part_no, key ORDER BY seq)
+"""
+
+STATE_MISS_COUNTS_SQL = f"""
+SELECT m.part_no, m.records, m.misses, m.deletes, coalesce(n.null_keys, 0) AS null_keys FROM (
+  SELECT part_no, count(*) AS records, count(*) FILTER (WHERE miss) AS misses,
+         count(*) FILTER (WHERE value IS NULL) AS deletes
+  FROM (SELECT *, (lag(seq) OVER w IS NULL OR lag(value) OVER w IS NULL) AS miss
+        FROM {_DISTINCT_CHANGES} WHERE key IS NOT NULL
+        WINDOW w AS (PARTITION BY part_no, key ORDER BY seq))
+  GROUP BY part_no) m
+LEFT JOIN (SELECT part_no, count(*) AS null_keys FROM {_DISTINCT_CHANGES}
+           WHERE key IS NULL GROUP BY part_no) n USING (part_no)
+"""
+
+LATE_STATE_RECORDS_SQL = f"""
+SELECT part_no, seq, ts, key, epoch_us(prev_max) - epoch_us(ts) AS lateness_us FROM (
+  SELECT *, max(ts) OVER (PARTITION BY part_no ORDER BY seq
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM {_DISTINCT_CHANGES})
+WHERE ts < prev_max
+"""
+
+# Stream time in milliseconds (truncated) and the tick flag of each keyed record.
+_TICKED = f"""
+(SELECT *, prev_ms IS NULL OR stream_ms // {{interval}} > prev_ms // {{interval}} AS is_tick FROM (
+  SELECT *, greatest(coalesce(prev_ms, ms), ms) AS stream_ms FROM (
+    SELECT *, epoch_us(ts) // 1000 AS ms,
+           max(epoch_us(ts) // 1000) OVER (PARTITION BY part_no ORDER BY seq
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_ms
+    FROM {_DISTINCT_CHANGES} WHERE key IS NOT NULL)))
+"""
+
+STREAM_TIME_TICKS_SQL = f"""
+SELECT part_no, seq AS tick_seq, make_timestamp(stream_ms * 1000) AS tick_ts,
+       lag(make_timestamp(stream_ms * 1000)) OVER (PARTITION BY part_no ORDER BY seq) AS prev_tick_ts
+FROM {_TICKED.format(interval=1000)} WHERE is_tick
+"""
+
+_SNAPSHOTS = """
+WITH t AS (SELECT * FROM {ticked}),
+ticks AS (SELECT part_no, seq AS tick_seq, make_timestamp(stream_ms * 1000) AS tick_ts FROM t WHERE is_tick),
+versions AS (SELECT part_no, key, value, seq,
+                    lead(seq) OVER (PARTITION BY part_no, key ORDER BY seq) AS next_seq FROM t)
+SELECT v.part_no, k.tick_seq, k.tick_ts, v.key, v.value
+FROM versions v JOIN ticks k
+  ON k.part_no = v.part_no AND k.tick_seq >= v.seq AND (v.next_seq IS NULL OR k.tick_seq < v.next_seq)
+WHERE v.value IS NOT NULL
+"""
+
+SHELF_SNAPSHOTTER_BATCH_SQL = _SNAPSHOTS.format(ticked=_TICKED.format(interval=1000))
+PERIODIC_SNAPSHOTS_DAILY_SQL = _SNAPSHOTS.format(ticked=_TICKED.format(interval=86_400_000))
+
+SNAPSHOT_STATE_SIZES_SQL = f"""
+WITH snaps AS ({SHELF_SNAPSHOTTER_BATCH_SQL}),
+ticks AS (SELECT part_no, seq AS tick_seq, make_timestamp(stream_ms * 1000) AS tick_ts
+          FROM {_TICKED.format(interval=1000)} WHERE is_tick)
+SELECT t.part_no, t.tick_seq, t.tick_ts, count(s.key) AS live_keys
+FROM ticks t LEFT JOIN snaps s ON s.part_no = t.part_no AND s.tick_seq = t.tick_seq
+GROUP BY t.part_no, t.tick_seq, t.tick_ts
+"""
+
+SHELF_SNAPSHOTTER_RESUME_SQL = f"""
+WITH pos AS (SELECT part_no, arg_max(committed_seq, (committed_at, committed_seq)) AS from_seq
+             FROM consumer_commits WHERE app_id = 'shelf-snapshotter' AND topic = 'shelf_state'
+             GROUP BY part_no)
+SELECT s.* FROM ({SHELF_SNAPSHOTTER_BATCH_SQL}) s LEFT JOIN pos p USING (part_no)
+WHERE p.from_seq IS NULL OR s.tick_seq >= p.from_seq
+"""
+
+WRITE_SNAPSHOT_TOPIC_SQL = f"""
+SELECT 'test_sink_topic' AS topic, part_no, tick_seq, tick_ts AS ts, key, value
+FROM ({PERIODIC_SNAPSHOTS_DAILY_SQL})
+"""

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+
+# Timestamps come back from Spark as local datetimes; the library works in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
