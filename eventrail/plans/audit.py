@@ -14,7 +14,9 @@ from eventrail.operators import state as S
 from eventrail.operators.ordered import neighbour, seq_chunk
 from eventrail.operators.records import dedupe_redeliveries as _dedupe
 from eventrail.operators.records import distinct_records
+from eventrail.session import new_run_dir
 from eventrail.sources.positions import committed_positions
+from eventrail.sources.sinks import write_table
 from eventrail.sources.topics import (RAW_ENVELOPE, TEXT_ENVELOPE, read_router_input, read_table,
                                       read_topics, table_path)
 
@@ -30,8 +32,11 @@ def read_router_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record once, columns unchanged, with the number of times it was delivered."""
-    return _dedupe(read_router_input(spark, data_dir))
+    """Each record once, columns unchanged, with the number of times it was delivered.
+
+    The de-duplicated table is written to the run folder and read back.
+    """
+    return write_table(_dedupe(read_router_input(spark, data_dir)), new_run_dir(spark, "deduped") + "/table")
 
 
 def partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +136,23 @@ def producer_retry_pairs(spark: SparkSession, data_dir: str, width: int = 1 << 1
     return same.select("topic", "part_no", "seq", "prev_seq", "ts", "prev_ts")
 
 
+def key_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of a topic that differ only by letter case or surrounding white space.
+
+    Per topic, distinct non-NULL key byte strings are grouped by their text
+    folded to lower case and trimmed; groups holding more than one key are
+    reported with each key's record count.  Such keys split one customer's
+    state and routing history.
+    """
+    keys = _key_records(spark, data_dir).where(F.col("key").isNotNull()).groupBy("topic", "key").agg(
+        F.count(F.lit(1)).alias("records")).withColumn("key_text", decode_text("key")).withColumn(
+        "folded", F.lower(F.trim(F.col("key_text"))))
+    groups = keys.groupBy("topic", "folded").agg(F.count(F.lit(1)).alias("spellings")).where(
+        F.col("spellings") > 1)
+    return keys.join(groups, ["topic", "folded"]).select(
+        "topic", "folded", "key", "key_text", "records", "spellings")
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer application is behind the end of each partition it reads."""
     commits = read_table(spark, data_dir, "consumer_commits")

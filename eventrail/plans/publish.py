@@ -130,9 +130,10 @@ def key_value(df: DataFrame) -> DataFrame:
 def branch_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a function to each routing branch and send each result to its own sink.
 
-    The example gives the two Mexico branches hourly counts and the two
-    warehouse-club branches their records; each result is written to a sink
-    folder named after its branch.  Returns a summary of what each sink holds.
+    The example gives the mx-od and mx-ea branches hourly counts and the two
+    bodega branches their (key, value) records; each result is written to a
+    sink folder named after its branch.  Returns a summary of what each sink
+    holds.
     """
     out = new_run_dir(spark, "branches")
     routed = R.banner_router_rows(spark, data_dir).persist()

@@ -22,6 +22,8 @@ from eventrail.operators.ordered import running_rank, time_chunk
 from eventrail.operators.records import distinct_records
 from eventrail.operators.routing import (Rule, load_rules, route, route_expr, rule_holds,
                                          rules_from_table)
+from eventrail.session import new_run_dir
+from eventrail.sources.sinks import write_table
 from eventrail.sources.topics import read_router_input, read_table
 
 BANNER = "banner"
@@ -261,9 +263,10 @@ def corrupt_error_budget(spark: SparkSession, data_dir: str, limit: int = CORRUP
 def corrupt_quarantine(spark: SparkSession, data_dir: str, limit: int = CORRUPT_LIMIT) -> DataFrame:
     """Every corrupt record, kept with its budget position instead of being dropped."""
     ranked = corrupt_ranks(decoded_records(spark, data_dir))
-    return ranked.select("topic", "part_no", "seq", "ts", decode_text("key").alias("key"),
-                         F.col("value").alias("raw_value"), "budget_rank",
-                         (F.col("budget_rank") <= limit).alias("within_budget"))
+    table = ranked.select("topic", "part_no", "seq", "ts", decode_text("key").alias("key"),
+                          F.col("value").alias("raw_value"), "budget_rank",
+                          (F.col("budget_rank") <= limit).alias("within_budget"))
+    return write_table(table, new_run_dir(spark, "corrupt-quarantine") + "/table")
 
 
 def invalid_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +274,8 @@ def invalid_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = routed_rows(spark, data_dir, BANNER).where(F.col("status") == "invalid")
     rows = rows.select(*RECORD_COLS, F.col("key_text").alias("key"),
                        F.col("value").cast("string").alias("raw_value"), "reason", "field")
-    return distinct_records(rows, ["key", "raw_value", "reason", "field"])
+    table = distinct_records(rows, ["key", "raw_value", "reason", "field"])
+    return write_table(table, new_run_dir(spark, "invalid-quarantine") + "/table")
 
 
 def fail_on_invalid_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,8 +293,11 @@ def oversize_gate(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES
     """Routed records with their published size and whether they exceed the gate."""
     rows = routed_rows(spark, data_dir, BANNER).where(F.col("status") == "routed")
     rows = rows.select(*RECORD_COLS, "destination", size_bytes().alias("size_bytes"))
-    rec = distinct_records(rows, ["destination", "size_bytes"])
-    return rec.withColumn("oversize", F.col("size_bytes") > max_bytes)
+    rec = distinct_records(rows, ["destination", "size_bytes"]).withColumn(
+        "oversize", F.col("size_bytes") > max_bytes)
+    side = new_run_dir(spark, "oversize")
+    write_table(rec.where("oversize"), f"{side}/oversize")
+    return write_table(rec, f"{side}/gated")
 
 
 def record_outcome_ledger(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES) -> DataFrame:
@@ -314,7 +321,8 @@ def outcome_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         *RECORD_COLS, F.date_trunc("hour", "ts").alias("hour"),
         F.when(F.col("status") == "routed", F.col("route")).otherwise(F.col("status")).alias("outcome"))
     rec = distinct_records(rows, ["hour", "outcome"])
-    return rec.groupBy("topic", "hour", "outcome").agg(F.count(F.lit(1)).alias("records"))
+    counts = rec.groupBy("topic", "hour", "outcome").agg(F.count(F.lit(1)).alias("records"))
+    return write_table(counts, new_run_dir(spark, "outcome-audit") + "/table")
 
 
 # ------------------------------------------------------------- publishing

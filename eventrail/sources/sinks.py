@@ -56,3 +56,9 @@ def write_stream_files(df: DataFrame, path: str, checkpoint: str, trigger: dict
         w = w.queryName(query_name)
     w = w.trigger(**(trigger or {"availableNow": True}))
     return w.start()
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a result table (one job) and return it read back from storage."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
