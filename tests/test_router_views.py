@@ -227,5 +227,4 @@ def test_document_word_counts(spark, sf001):
         if r.text is not None:
             want.update(w.lower() for w in regex.findall(r"[\p{L}\p{N}]+", r.text))
     got = {r.word: r.occurrences for r in processors.document_word_counts(spark, sf001).collect()}
-    diff = {w for w in set(got) | set(want) if got.get(w) != want.get(w)}
-    assert len(diff) <= 0.0005 * len(want), sorted(diff)[:10]
+    assert got == dict(want)
