@@ -50,14 +50,6 @@ JSON_WS = " \t\n\r"
 _JAVA_COMPACT = r'("(?:[^"\\]++|\\.)*+")|[ \t\n\r]+'
 _PY_COMPACT = re.compile(r'("(?:[^"\\]++|\\.)*+")|[ \t\n\r]+')
 
-PAYLOAD_FIELDS = T.StructType([
-    T.StructField("parse_status", T.StringType()),
-    T.StructField("root_type", T.StringType()),
-    T.StructField("compact", T.StringType()),
-    T.StructField("appl_id", T.StringType()),
-    T.StructField("sub_app_id", T.StringType()),
-    T.StructField("event_id", T.StringType()),
-])
 
 
 def compact_json_text(c: Column) -> Column:
@@ -73,9 +65,14 @@ def root_type_of(compact: Column) -> Column:
             .when(first == "n", "null").otherwise("number"))
 
 
+def _path(name: str) -> str:
+    """Variant path of top-level member ``name`` inside the ``{"k": ...}`` wrapper."""
+    return "$.k['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
+
+
 def _member_text(parsed: Column, name: str) -> Column:
     """Text of top-level member ``name`` under the router's coercions."""
-    v = F.variant_get(parsed, f"$.k.{name}", "variant")
+    v = F.variant_get(parsed, _path(name), "variant")
     kind = F.schema_of_variant(v)
     return (F.when(v.isNull(), F.lit(None).cast("string"))
             .when(F.is_variant_null(v), F.lit("null"))
@@ -85,7 +82,7 @@ def _member_text(parsed: Column, name: str) -> Column:
 
 def _member_string(parsed: Column, name: str) -> Column:
     """Top-level member ``name`` when it is a JSON string, else NULL."""
-    v = F.variant_get(parsed, f"$.k.{name}", "variant")
+    v = F.variant_get(parsed, _path(name), "variant")
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
@@ -129,27 +126,31 @@ def _last_member(root, name):
     return found, value
 
 
-def scan_payload(text: str | None) -> tuple | None:
-    """Classify one payload text exactly; returns the PAYLOAD_FIELDS tuple.
+def scan_payload(text: str | None, text_fields=tuple(ROUTING_FIELDS),
+                 string_fields=(EVENT_ID_FIELD,)) -> tuple | None:
+    """Classify one payload text exactly.
 
-    The text is already known to be valid UTF-8 and not blank.
+    Returns (parse_status, root_type, compact, *member texts of ``text_fields``,
+    *string members of ``string_fields``).  The text is already known to be
+    valid UTF-8 and not blank.
     """
     if text is None:
         return None
+    empty = (None,) * (2 + len(text_fields) + len(string_fields))
     s = text.lstrip(JSON_WS)
     try:
         root, end = _DECODER.raw_decode(s)
     except (ValueError, RecursionError):
-        return ("corrupt", None, None, None, None, None)
+        return ("corrupt", *empty)
     if end < len(s):
         # A root-level number must be followed by white space or the end, and
         # a root literal (true/false/null) must not run on into a name.
         nxt = s[end]
         if isinstance(root, _Num):
             if nxt not in JSON_WS:
-                return ("corrupt", None, None, None, None, None)
+                return ("corrupt", *empty)
         elif (root is None or isinstance(root, bool)) and (nxt.isalnum() or nxt in "_$"):
-            return ("corrupt", None, None, None, None, None)
+            return ("corrupt", *empty)
     compact = _PY_COMPACT.sub(lambda m: m.group(1) or "", s[:end])
     if isinstance(root, _Obj):
         kind = "object"
@@ -164,40 +165,57 @@ def scan_payload(text: str | None) -> tuple | None:
     else:
         kind = "boolean"
     fields = []
-    for name in (*ROUTING_FIELDS, EVENT_ID_FIELD):
-        if kind != "object":
-            fields.append(None)
-            continue
-        found, v = _last_member(root, name)
-        if name == EVENT_ID_FIELD:
-            ok = found and isinstance(v, str) and not isinstance(v, _Num)
-            fields.append(v if ok else None)
-        else:
-            fields.append(_text_of(v) if found else None)
+    for name in text_fields:
+        found, v = _last_member(root, name) if kind == "object" else (False, None)
+        fields.append(_text_of(v) if found else None)
+    for name in string_fields:
+        found, v = _last_member(root, name) if kind == "object" else (False, None)
+        fields.append(v if found and isinstance(v, str) and not isinstance(v, _Num) else None)
     return ("ok", kind, compact, *fields)
 
 
-def _scan_batch(texts: pd.Series) -> pd.DataFrame:
-    names = PAYLOAD_FIELDS.fieldNames()
-    n = len(texts)
-    cols = {c: [None] * n for c in names}
-    values = texts.to_numpy(dtype=object)
-    for i in pd.notna(values).nonzero()[0]:
-        for c, v in zip(names, scan_payload(values[i])):
-            cols[c][i] = v
-    return pd.DataFrame(cols)
+def payload_schema(text_fields: dict[str, str], string_fields: dict[str, str]) -> T.StructType:
+    return T.StructType(
+        [T.StructField(n, T.StringType()) for n in ("parse_status", "root_type", "compact")]
+        + [T.StructField(c, T.StringType()) for c in text_fields.values()]
+        + [T.StructField(c, T.StringType()) for c in string_fields.values()])
+
+
+_SCANNERS: dict = {}
+
+
+def _scanner(text_fields: dict[str, str], string_fields: dict[str, str]):
+    """The Arrow-batched helper for one choice of member names (built once)."""
+    key = (tuple(text_fields.items()), tuple(string_fields.items()))
+    if key not in _SCANNERS:
+        schema = payload_schema(text_fields, string_fields)
+        names = schema.fieldNames()
+        tnames, snames = tuple(text_fields), tuple(string_fields)
 
+        def scan_batch(texts: pd.Series) -> pd.DataFrame:
+            n = len(texts)
+            cols = {c: [None] * n for c in names}
+            values = texts.to_numpy(dtype=object)
+            for i in pd.notna(values).nonzero()[0]:
+                for c, v in zip(names, scan_payload(values[i], tnames, snames)):
+                    cols[c][i] = v
+            return pd.DataFrame(cols)
 
-_scan_payloads = F.pandas_udf(_scan_batch, PAYLOAD_FIELDS).asNondeterministic()
+        _SCANNERS[key] = F.pandas_udf(scan_batch, schema).asNondeterministic()
+    return _SCANNERS[key]
 
 
 # ---------------------------------------------------------------- public API
 
 
-def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add the decoded payload columns of PAYLOAD_FIELDS to ``df``.
+def with_payload(df: DataFrame, value: str = "value", text_fields: dict[str, str] = ROUTING_FIELDS,
+                 string_fields: dict[str, str] = {EVENT_ID_FIELD: "event_id"}) -> DataFrame:
+    """Add parse_status, root_type, compact and the requested member columns to ``df``.
 
-    ``value`` names a binary (raw bytes) or string column.  Each payload is
+    ``value`` names a binary (raw bytes) or string column.  ``text_fields``
+    maps top-level member names to output columns holding their text under
+    the router's coercions; ``string_fields`` maps member names to columns
+    holding the member only when it is a JSON string.  Each payload is
     parsed once; the Python helper is marked non-deterministic so that filters
     on the decoded columns are not pushed below it (which would parse and scan
     twice).
@@ -220,13 +238,13 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     # decoded columns read them instead of recomputing them.
     staged = staged.withColumn("_pl_jvm", F.when(F.col("_pl_whole"), F.struct(
         root_type_of(compact).alias("root_type"),
-        *[_member_text(wrapped, n).alias(c) for n, c in ROUTING_FIELDS.items()],
-        _member_string(wrapped, EVENT_ID_FIELD).alias("event_id"),
+        *[_member_text(wrapped, n).alias(c) for n, c in text_fields.items()],
+        *[_member_string(wrapped, n).alias(c) for n, c in string_fields.items()],
     )))
     # Referencing _pl_jvm in the helper's argument (it is NULL exactly when the
     # payload is not whole) keeps its projection below the Python node, where
     # pushed-down filters cannot reach and re-inline it.
-    staged = staged.withColumn("_pl_rest", _scan_payloads(F.when(
+    staged = staged.withColumn("_pl_rest", _scanner(text_fields, string_fields)(F.when(
         candidate & ~F.col("_pl_whole") & F.col("_pl_jvm").isNull(), text)))
     status = (F.when(F.col("_pl_blank"), F.lit("blank"))
               .when(~F.col("_pl_valid"), F.lit("corrupt"))
@@ -234,7 +252,7 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
               .otherwise(F.col("_pl_rest.parse_status")))
     pick = {"parse_status": status,
             "compact": F.when(F.col("_pl_whole"), compact).otherwise(F.col("_pl_rest.compact"))}
-    for name in PAYLOAD_FIELDS.fieldNames():
+    for name in payload_schema(text_fields, string_fields).fieldNames():
         if name not in pick:
             pick[name] = F.when(F.col("_pl_whole"), F.col(f"_pl_jvm.{name}")).otherwise(
                 F.col(f"_pl_rest.{name}"))

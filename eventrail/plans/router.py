@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from eventrail.functions.payload import with_payload
 from eventrail.functions.text import decode_text, encode_text, is_utf8, octets
-from eventrail.operators.ordered import running_rank, time_chunk
+from eventrail.operators.quality import budget_guard, error_budget_ranks, size_bytes
 from eventrail.operators.records import distinct_records
 from eventrail.operators.routing import (Rule, load_rules, route, route_expr, rule_holds,
                                          rules_from_table)
@@ -72,11 +72,6 @@ def routed_rows(spark: SparkSession, data_dir: str, rule_set: str = BANNER,
     return route(decode(src), rules, default)
 
 
-def size_bytes(key_text: str = "key_text", compact: str = "compact") -> Column:
-    """Published size of a record: key text plus compact value, in UTF-8 bytes."""
-    return (octets(key_text) + octets(compact)).cast("long")
-
-
 def outcome_col(max_bytes: int | None) -> Column:
     st = F.col("status")
     if max_bytes is None:
@@ -85,31 +80,8 @@ def outcome_col(max_bytes: int | None) -> Column:
 
 
 def corrupt_ranks(rows: DataFrame) -> DataFrame:
-    """Distinct corrupt records with their 1-based position per part_no.
-
-    Records of a part_no, across both topics, are ordered by (ts, topic, seq);
-    the rank is computed chunk-wise by minute of ts, so a partition with a
-    burst of corrupt input is still spread over many tasks.
-    """
-    corrupt = distinct_records(rows.where(F.col("parse_status") == "corrupt"),
-                               ["ts", "key", "value"])
-    return running_rank(corrupt, ["part_no"], ["ts", "topic", "seq"], time_chunk("ts"),
-                        out="budget_rank")
-
-
-def budget_guard(records: DataFrame, rows: DataFrame, limit: int) -> DataFrame:
-    """Fail the job if any part_no holds more than ``limit`` corrupt records.
-
-    The check is a scalar subquery inside a filter of the published rows, so
-    it cannot be pruned and any write of ``records`` fails before it commits.
-    """
-    counts = (rows.where(F.col("parse_status") == "corrupt").select(*RECORD_COLS).distinct()
-              .groupBy("part_no").count().where(F.col("count") > limit))
-    message = counts.select(F.min(F.concat(
-        F.lit("corrupt-record budget exceeded: part_no "), F.col("part_no").cast("string"),
-        F.lit(" has "), F.col("count").cast("string"),
-        F.lit(f" corrupt records, more than the limit of {limit}")))).scalar()
-    return records.where(F.when(message.isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
+    """Distinct corrupt records with their 1-based position per part_no by (ts, topic, seq)."""
+    return error_budget_ranks(rows)
 
 
 # ----------------------------------------------------------- record-level views

@@ -85,3 +85,29 @@ def test_stream_snapshotter_across_restart(spark, changelog, tmp_path):
     got = {(r.tick_seq, r.key, r.value) for r in SS.read_snapshots(spark, sink).collect()}
     batch = {(r.tick_seq, r.key, r.value) for r in S.snapshots(S.changelog_records(changelog), 1000).collect()}
     assert got == batch
+
+
+def test_keyed_processor_on_a_stream(spark, changelog, tmp_path):
+    from eventrail.streaming.keyed import process_keyed_stream
+
+    src, sink, ck = (str(tmp_path / n) for n in ("src", "sink", "ck"))
+    os.makedirs(src)
+    rows = changelog.where(F.col("key").isNotNull()).orderBy("seq")
+    for i, part in enumerate((rows.where("seq <= 2"), rows.where("seq > 2"))):
+        out = str(tmp_path / f"stage{i}")
+        part.coalesce(1).write.parquet(out)
+        for name in os.listdir(out):
+            if name.startswith("part-"):
+                target = os.path.join(src, f"f{i}.parquet")
+                os.rename(os.path.join(out, name), target)
+                os.utime(target, (1_000_000 + i, 1_000_000 + i))
+        stream = read_topics_stream(spark, src, None, TEXT_ENVELOPE, max_files_per_trigger=1)
+        q = process_keyed_stream(stream.select("part_no", "key", "seq", "ts", "value"), ChangeTracker,
+                                 ["part_no", "key"], ["seq"], CHANGE_SCHEMA, sink, ck)
+        q.awaitTermination()
+        assert q.exception() is None
+    got = {(r.seq, r.miss, r.version) for r in spark.read.parquet(sink).collect()}
+    recs = S.changelog_records(changelog).where(F.col("key").isNotNull())
+    batch = process_keyed(recs.select("part_no", "key", "seq", "ts", "value"), ChangeTracker,
+                          ["part_no", "key"], ["seq"], CHANGE_SCHEMA).collect()
+    assert got == {(r.seq, r.miss, r.version) for r in batch}
