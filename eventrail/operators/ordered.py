@@ -8,9 +8,12 @@ as a two-level prefix computation instead:
 
 1. each group is cut into chunks by a column that never decreases along the
    order (for example ``seq div 65536`` or the minute of ``ts``);
-2. a window inside each (group, chunk) computes the local result;
-3. a small per-chunk summary gives, through a window over chunks, what all
-   earlier chunks contribute;
+2. a window inside each (group, chunk) computes the local result; this is
+   the one shuffle of the data, hash-partitioned by (group, chunk);
+3. a per-chunk summary is aggregated from that windowed output, which is
+   already partitioned by (group, chunk), so it needs no further exchange of
+   the data; a window over the summary's chunks gives what all earlier
+   chunks contribute;
 4. the summary is joined back on (group, chunk) and combined.
 
 The per-chunk summary has one row per non-empty chunk, so it is far smaller
@@ -28,12 +31,18 @@ SEQ_CHUNK = 1 << 16
 TIME_CHUNK_US = 60 * 1_000_000
 
 
+# Chunk numbers are never NULL, so the optimizer infers no NULL filter on them
+# for the join back; both branches then share one identical, reusable scan
+# and shuffle.
+
+
 def seq_chunk(seq: str = "seq", width: int = SEQ_CHUNK) -> Column:
-    return F.floor(F.col(seq) / F.lit(width)).cast("long")
+    return F.coalesce(F.floor(F.col(seq) / F.lit(width)).cast("long"), F.lit(0).cast("long"))
 
 
 def time_chunk(ts: str = "ts", width_us: int = TIME_CHUNK_US) -> Column:
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(width_us)).cast("long")
+    return F.coalesce(F.floor(F.unix_micros(F.col(ts)) / F.lit(width_us)).cast("long"),
+                      F.lit(0).cast("long"))
 
 
 def _orders(order):
@@ -51,7 +60,9 @@ def running_rank(df: DataFrame, by: list[str], order: list, chunk: Column,
     d = df.withColumn(c, chunk)
     local = d.withColumn("_rk_local", F.row_number().over(
         Window.partitionBy(*by, c).orderBy(*_orders(order))))
-    counts = d.groupBy(*by, c).agg(F.count(F.lit(1)).alias("_rk_n"))
+    # Reading the window's output keeps the summary on the windowed rows,
+    # which are already partitioned by (group, chunk).
+    counts = local.groupBy(*by, c).agg(F.max("_rk_local").cast("long").alias("_rk_n"))
     before = counts.withColumn("_rk_before", F.coalesce(F.sum("_rk_n").over(
         Window.partitionBy(*by).orderBy(c).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0))).drop("_rk_n")
@@ -72,7 +83,9 @@ def running_sum(df: DataFrame, by: list[str], order: list, chunk: Column,
     local = d.withColumn("_rs_local", F.coalesce(F.sum("_rs_v").over(
         Window.partitionBy(*by, c).orderBy(*_orders(order))
         .rowsBetween(Window.unboundedPreceding, end)), F.lit(0)))
-    sums = d.groupBy(*by, c).agg(F.coalesce(F.sum("_rs_v"), F.lit(0)).alias("_rs_n"))
+    last_total = F.col("_rs_local") + (F.lit(0) if inclusive else F.coalesce(F.col("_rs_v"), F.lit(0)))
+    sums = local.groupBy(*by, c).agg(
+        F.max_by(last_total, F.struct(*_orders(order))).alias("_rs_n"))
     before = sums.withColumn("_rs_before", F.coalesce(F.sum("_rs_n").over(
         Window.partitionBy(*by).orderBy(c).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0))).drop("_rs_n")
@@ -94,7 +107,7 @@ def running_max(df: DataFrame, by: list[str], order: list, chunk: Column,
     local = d.withColumn("_rm_local", F.max("_rm_v").over(
         Window.partitionBy(*by, c).orderBy(*_orders(order))
         .rowsBetween(Window.unboundedPreceding, end)))
-    maxes = d.groupBy(*by, c).agg(F.max("_rm_v").alias("_rm_n"))
+    maxes = local.groupBy(*by, c).agg(F.max(F.greatest("_rm_local", "_rm_v")).alias("_rm_n"))
     before = maxes.withColumn("_rm_before", F.max("_rm_n").over(
         Window.partitionBy(*by).orderBy(c).rowsBetween(Window.unboundedPreceding, -1))
     ).drop("_rm_n")
@@ -123,8 +136,11 @@ def neighbour(df: DataFrame, by: list[str], order: list, chunk: Column,
     w_local = Window.partitionBy(*by, c).orderBy(*_orders(order))
     local = d.withColumn("_nb_local", (F.lag if prev else F.lead)(payload, 1).over(w_local))
     order_key = F.struct(*_orders(order))
-    edge_rows = d.groupBy(*by, c).agg(
-        (F.max_by if prev else F.min_by)(payload, order_key).alias("_nb_edge"))
+    # The local neighbour's flag breaks no ties (the order is unique) but keeps
+    # the summary on the windowed rows, already partitioned by (group, chunk).
+    edge_key = F.struct(order_key, F.col("_nb_local.exists"))
+    edge_rows = local.groupBy(*by, c).agg(
+        (F.max_by if prev else F.min_by)(payload, edge_key).alias("_nb_edge"))
     w_chunks = Window.partitionBy(*by).orderBy(c)
     across = edge_rows.withColumn(
         "_nb_across", (F.lag if prev else F.lead)("_nb_edge", 1).over(w_chunks)).drop("_nb_edge")

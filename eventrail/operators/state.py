@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from eventrail.operators.ordered import (SEQ_CHUNK, neighbour, running_max, running_sum,
                                          seq_chunk)
 from eventrail.operators.records import distinct_records
+from eventrail.session import materialize
 
 DAY_MS = 86_400_000
 SECOND_MS = 1_000
@@ -125,8 +126,8 @@ def ticks(records: DataFrame, interval_ms: int, width: int = SEQ_CHUNK) -> DataF
 
 def tick_list(records: DataFrame, interval_ms: int, width: int = SEQ_CHUNK) -> DataFrame:
     """Ticks with the previous tick's time in the partition."""
-    t = ticks(records, interval_ms, width)
-    tick_chunk = F.floor(F.col("tick_no") / F.lit(width)).cast("long")
+    t = materialize(ticks(records, interval_ms, width))
+    tick_chunk = seq_chunk("tick_no", width)
     prev = neighbour(t, ["part_no"], ["tick_no"], tick_chunk, ["tick_ts"], prefix="prev_")
     return prev.select("part_no", "tick_seq", "tick_ts", "prev_tick_ts")
 
@@ -135,8 +136,9 @@ def _version_ranges(records: DataFrame, interval_ms: int, width: int,
                     from_seq: DataFrame | None):
     """Per key version with a value: the range [lo, hi] of tick numbers that see it."""
     chunk = seq_chunk("seq", width)
-    t = with_ticks(records, interval_ms, width)
-    t = t.withColumn("first_tick", F.col("tick_no") - F.col("is_tick").cast("long") + 1)
+    t = with_ticks(records, interval_ms, width).select(
+        "part_no", "seq", "key", "value", "stream_ms", "is_tick", "tick_no")
+    t = materialize(t.withColumn("first_tick", F.col("tick_no") - F.col("is_tick").cast("long") + 1))
     tick_rows = t.where("is_tick").select(
         "part_no", "tick_no", F.col("seq").alias("tick_seq"),
         F.timestamp_millis("stream_ms").alias("tick_ts"))
@@ -185,7 +187,7 @@ def snapshot_sizes(records: DataFrame, interval_ms: int, width: int = SEQ_CHUNK)
         "part_no", F.col("e.tick_no").alias("tick_no"), F.col("e.d").alias("d"))
     per_tick = deltas.groupBy("part_no", "tick_no").agg(F.sum("d").alias("d"))
     all_ticks = tick_rows.join(per_tick, ["part_no", "tick_no"], "left").fillna(0, ["d"])
-    tick_chunk = F.floor(F.col("tick_no") / F.lit(width)).cast("long")
+    tick_chunk = seq_chunk("tick_no", width)
     sized = running_sum(all_ticks, ["part_no"], ["tick_no"], tick_chunk, F.col("d"), "live_keys")
     return sized.select("part_no", "tick_seq", "tick_ts", "live_keys")
 

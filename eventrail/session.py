@@ -57,3 +57,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Cut a wide intermediate's lineage by checkpointing it to the work root.
+
+    The result is written once to the shared checkpoint folder (it survives
+    the loss of executors) and read by every branch that uses it, instead of
+    each branch recomputing its windows and joins.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
