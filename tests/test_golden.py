@@ -111,3 +111,33 @@ def test_keyed_processor_on_a_stream(spark, changelog, tmp_path):
     batch = process_keyed(recs.select("part_no", "key", "seq", "ts", "value"), ChangeTracker,
                           ["part_no", "key"], ["seq"], CHANGE_SCHEMA).collect()
     assert got == {(r.seq, r.miss, r.version) for r in batch}
+
+
+def test_stream_budget_fails_before_publishing(spark, tmp_path):
+    from eventrail.operators.routing import Rule
+    from eventrail.sources.topics import RAW_ENVELOPE
+    from eventrail.streaming import router as SR
+
+    rules = [Rule(1, "mx-od", "mxoa", "", "mx-od-output-topic")]
+    good = b'{"applId":"mxoa","subAppId":""}'
+    # Made-up records: one routable record, then three truncated payloads on
+    # partition 0 arriving in a second micro-batch.
+    batches = [[("shop_web", 0, 1, ms(1), b"k", good)],
+               [("shop_web", 0, s, ms(s), b"k", b'{"applId":') for s in (2, 3, 4)]
+               + [("shop_web", 0, 5, ms(5), b"k", good)]]
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    os.makedirs(src)
+    for i, rows in enumerate(batches):
+        stage = str(tmp_path / f"stage{i}")
+        spark.createDataFrame(rows, RAW_ENVELOPE).coalesce(1).write.parquet(stage)
+        for name in os.listdir(stage):
+            if name.startswith("part-"):
+                target = os.path.join(src, f"f{i}.parquet")
+                os.rename(os.path.join(stage, name), target)
+                os.utime(target, (1_000_000 + i, 1_000_000 + i))
+    stream = read_topics_stream(spark, src, None, RAW_ENVELOPE, max_files_per_trigger=1)
+    q = SR.start_router(stream, rules, out, ck, limit=2)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    published = SR.read_router_output(spark, out).collect()
+    assert [r.seq for r in published] == [1]
