@@ -207,3 +207,29 @@ def merge_state(current: DataFrame | None, changes: DataFrame) -> DataFrame:
     return both.groupBy("part_no", "key").agg(pick.alias("l")).select(
         "part_no", "key", F.col("l.value").alias("value"), F.col("l.seq").alias("seq"),
         F.col("l.ts").alias("ts"))
+
+
+def snapshot_changes(records: DataFrame, interval_ms: int, width: int = SEQ_CHUNK) -> DataFrame:
+    """Per tick, only the keys whose value changed since the partition's previous tick.
+
+    Rows: part_no, tick_seq, tick_ts, key, value and change (``upsert`` with
+    the new value, or ``delete`` with NULL).  Replaying the changes in tick
+    order rebuilds every full snapshot, at a fraction of its size.  A version
+    is an upsert at its first tick unless the key's previous version ended at
+    the tick before with the same value; a key is deleted at the tick after
+    its version's last one unless its next version starts right there.
+    """
+    versions, tick_rows = _version_ranges(records, interval_ms, width, None)
+    v = versions.select("part_no", "key", "value", "lo", "hi", "last_tick")
+    tick_chunk = seq_chunk("lo", width)
+    v = neighbour(v, ["part_no", "key"], ["lo"], tick_chunk, ["hi", "value"], prefix="prev_")
+    v = neighbour(v, ["part_no", "key"], ["lo"], tick_chunk, ["lo"], direction="next", prefix="next_")
+    upserts = v.where(~F.col("prev_exists") | (F.col("prev_hi") < F.col("lo") - 1)
+                      | (F.col("prev_value") != F.col("value"))).select(
+        "part_no", "key", "value", F.col("lo").alias("tick_no"), F.lit("upsert").alias("change"))
+    deletes = v.where((F.col("hi") < F.col("last_tick"))
+                      & (~F.col("next_exists") | (F.col("next_lo") > F.col("hi") + 1))).select(
+        "part_no", "key", F.lit(None).cast("string").alias("value"),
+        (F.col("hi") + 1).alias("tick_no"), F.lit("delete").alias("change"))
+    return upserts.unionByName(deletes).join(tick_rows, ["part_no", "tick_no"]).select(
+        "part_no", "tick_seq", "tick_ts", "key", "value", "change")

@@ -120,6 +120,11 @@ def snapshot_state_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.snapshot_sizes(_records(spark, data_dir), S.SECOND_MS)
 
 
+def snapshot_changes(spark: SparkSession, data_dir: str, interval_ms: int = S.SECOND_MS) -> DataFrame:
+    """Per one-second tick, only the keys that changed or were deleted since the previous tick."""
+    return S.snapshot_changes(_records(spark, data_dir), interval_ms)
+
+
 def run_snapshotter(spark: SparkSession, changelog: DataFrame, out_dir: str,
                     interval_ms: int = S.SECOND_MS, from_seq: DataFrame | None = None) -> DataFrame:
     """Replay a changelog, write snapshots to the snapshot topic and NULL-key records aside.

@@ -88,3 +88,30 @@ def test_value_history(changelog):
             expected.append((p, k, r["value"], r["seq"], nxt["seq"] if nxt else None))
     got = S.value_history(S.changelog_records(changelog), 4).collect()
     assert sorted((r.part_no, r.key, r.value, r.from_seq, r.to_seq) for r in got) == sorted(expected)
+
+
+@pytest.mark.parametrize("interval_ms", [1000, 86_400_000])
+def test_snapshot_changes_rebuild_snapshots(changelog, interval_ms):
+    rows = _rows(changelog)
+    ticks, snaps, _, _ = replay_state(rows, interval_ms)
+    full = {}
+    for p, seq, _, k, v in snaps:
+        full.setdefault((p, seq), {})[k] = v
+    expected = []
+    by_part = {}
+    for p, seq, *_ in sorted(ticks):
+        by_part.setdefault(p, []).append(seq)
+    for p, seqs in by_part.items():
+        prev = {}
+        for seq in seqs:
+            cur = full.get((p, seq), {})
+            for k, v in cur.items():
+                if prev.get(k) != v:
+                    expected.append((p, seq, k, v, "upsert"))
+            for k in prev:
+                if k not in cur:
+                    expected.append((p, seq, k, None, "delete"))
+            prev = cur
+    got = S.snapshot_changes(S.changelog_records(changelog), interval_ms, 3).collect()
+    got_set = {(r.part_no, r.tick_seq, r.key, r.value, r.change) for r in got}
+    assert len(got_set) == len(got) and got_set == set(expected)
