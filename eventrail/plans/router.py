@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventrail.functions.payload import with_payload
 from eventrail.functions.text import decode_text, encode_text, is_utf8, octets
@@ -32,7 +31,6 @@ DEFAULT_ROUTE = ("default", "unrouted-output-topic")
 MAX_BYTES = 32768
 CORRUPT_LIMIT = 100
 ROUTER_CORRUPT_LIMIT = 1_000_000
-HOT_KEY_SHARE = 0.01
 
 RECORD_COLS = ["topic", "part_no", "seq"]
 

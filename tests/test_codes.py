@@ -71,3 +71,15 @@ def test_distinct_numbers(spark, odd):
     assert got == {r.n for r in rows}
     got_l = {(r.list_name, r.n) for r in codes.distinct_numbers_per_list(spark, odd).collect()}
     assert got_l == {(r.list_name, r.n) for r in rows}
+
+
+def test_permutation_at_rank(spark):
+    from pyspark.sql import functions as F
+
+    from eventrail.functions.permutations import code_points, permutation_at
+
+    # A made-up word; ranks follow itertools order.
+    df = spark.range(24).select(F.col("id").alias("rank")).withColumn("w", F.lit("abcd"))
+    got = [r.p for r in df.select(permutation_at(code_points(F.col("w")), F.col("rank")).alias("p"))
+           .orderBy("rank").collect()]
+    assert got == ["".join(p) for p in itertools.permutations("abcd")]

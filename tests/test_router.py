@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventrail.functions.payload import with_payload
 from eventrail.operators.routing import Rule, route
