@@ -62,3 +62,28 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a result table (one job) and return it read back from storage."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def run_incremental(stream: DataFrame, path: str, checkpoint: str,
+                    partition_by: list[str] | None = None) -> int:
+    """Process only records not handled before, then stop; returns the rows written.
+
+    The checkpoint records which input files (or offsets) a named job has
+    consumed, so a rerun reads only new input and, with nothing new, writes
+    nothing.  The file sink's commit log keeps each run's output atomic.
+    """
+    spark = stream.sparkSession
+    before = _committed_rows(spark, path)
+    q = write_stream_files(stream, path, checkpoint, {"availableNow": True}, partition_by)
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    return _committed_rows(spark, path) - before
+
+
+def _committed_rows(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path, "_spark_metadata")
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return 0
+    return spark.read.parquet(path).count()

@@ -141,3 +141,22 @@ def test_stream_budget_fails_before_publishing(spark, tmp_path):
         q.awaitTermination()
     published = SR.read_router_output(spark, out).collect()
     assert [r.seq for r in published] == [1]
+
+
+def test_incremental_rerun_adds_no_rows(spark, tmp_path):
+    from eventrail.sources.sinks import run_incremental
+
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    os.makedirs(src)
+    rows = [("shelf_state", 0, seq, ms(t), k, v) for seq, t, k, v in ROWS]
+    spark.createDataFrame(rows, TEXT_ENVELOPE).coalesce(1).write.parquet(str(tmp_path / "stage"))
+    for name in os.listdir(tmp_path / "stage"):
+        if name.startswith("part-"):
+            os.rename(str(tmp_path / "stage" / name), os.path.join(src, "f0.parquet"))
+
+    def stream():
+        return read_topics_stream(spark, src, None, TEXT_ENVELOPE)
+
+    assert run_incremental(stream(), out, ck) == len(ROWS)
+    assert run_incremental(stream(), out, ck) == 0
+    assert spark.read.parquet(out).count() == len(ROWS)
