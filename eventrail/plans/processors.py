@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrail.functions.words import words
+from eventrail.functions.words import explode_words
 from eventrail.operators.keyed import KeyedProcessor, process_keyed
 from eventrail.operators.state import changelog_records
 from eventrail.sources.topics import read_changelog, read_table
@@ -48,5 +48,4 @@ def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregate, so frequent words never concentrate raw rows in one task.
     """
     docs = read_table(spark, data_dir, "documents").select("text")
-    return (docs.select(F.explode(words(F.col("text"))).alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
+    return explode_words(docs).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
