@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from eventrail.functions.permutations import (char_length, distinct_permutation_count,
                                               permutation_count, signature)
-from eventrail.operators.expand import distinct_values, explode_permutations
+from eventrail.operators.expand import distinct_values, explode_permutations, too_long
+from eventrail.session import new_run_dir
+from eventrail.sources.sinks import write_table
 from eventrail.sources.topics import read_table
 
 MAX_LEN = 8
@@ -27,8 +29,15 @@ def permutation_counts(spark: SparkSession, data_dir: str, max_len: int = MAX_LE
 
 
 def word_permutations(spark: SparkSession, data_dir: str, max_len: int = MAX_LEN) -> DataFrame:
-    """Every arrangement of each code word's characters, with its lexicographic rank."""
-    return explode_permutations(_words(spark, data_dir), "word", max_len).select(
+    """Every arrangement of each code word's characters, with its lexicographic rank.
+
+    Words longer than ``max_len`` are written aside with their length to the
+    run folder's ``too_long`` table, since their expansion would be too large.
+    """
+    words = _words(spark, data_dir)
+    write_table(too_long(words, "word", max_len).select("word_id", "word", "length"),
+                new_run_dir(spark, "word-permutations") + "/too_long")
+    return explode_permutations(words, "word", max_len).select(
         "word_id", "word", "rank", "permutation")
 
 
