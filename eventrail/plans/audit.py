@@ -14,6 +14,7 @@ from eventrail.operators import state as S
 from eventrail.operators.ordered import neighbour, seq_chunk
 from eventrail.operators.records import dedupe_redeliveries as _dedupe
 from eventrail.operators.records import distinct_records
+from eventrail.operators.sketches import frequent_items
 from eventrail.session import new_run_dir
 from eventrail.sources.positions import committed_positions
 from eventrail.sources.sinks import write_table
@@ -23,6 +24,7 @@ from eventrail.sources.topics import (RAW_ENVELOPE, TEXT_ENVELOPE, read_router_i
 RECORD_COLS = ["topic", "part_no", "seq"]
 QUANTILE_ACCURACY = 10_000
 HOT_SHARE = 0.01
+HEAVY_KEY_COUNTERS = 2000
 
 
 def read_router_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,17 +100,16 @@ def distinct_keys_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of their topic's keyed records.
+    """Keys holding at least ``share`` of their topic's keyed records, in one bounded pass.
 
-    Key counts are combined map-side before the shuffle, so the exchange
-    carries at most one partial count per key and task; the per-topic total
-    is a small table joined back.  The counts reported are exact.
+    After repeated deliveries collapse, each task streams its records through
+    a Misra-Gries summary of 2000 counters per topic and emits at most that
+    many rows; merged estimates are within 0.05% of the topic's records.
     """
     keyed = _key_records(spark, data_dir).where(F.col("key").isNotNull())
-    counts = keyed.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("approx_records"))
-    totals = counts.groupBy("topic").agg(F.sum("approx_records").alias("n"))
-    return (counts.join(totals, "topic").where(F.col("approx_records") >= F.col("n") * share)
-            .select("topic", "key", decode_text("key").alias("key_text"), "approx_records"))
+    hot = frequent_items(keyed, ["topic"], "key", share, k=HEAVY_KEY_COUNTERS)
+    return hot.select("topic", "key", decode_text("key").alias("key_text"),
+                      F.col("estimate").alias("approx_records"))
 
 
 def partition_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,3 +49,29 @@ def test_size_gate_boundary(spark):
     kept, aside = size_gate(df, 200)
     assert sorted(r.size_bytes for r in kept.collect()) == [199, 200]
     assert [r.size_bytes for r in aside.collect()] == [201]
+
+
+def test_frequent_items_guarantees(spark):
+    import random
+    from collections import Counter
+
+    from eventrail.operators.sketches import frequent_items
+
+    # Made-up skewed items over two groups, spread over many tasks.
+    rnd = random.Random(7)
+    rows = []
+    for g in ("a", "b"):
+        for i in range(20_000):
+            r = rnd.random()
+            item = "hot" if r < 0.3 else f"w{int(r * 120)}" if r < 0.6 else f"c{rnd.randrange(50_000)}"
+            rows.append((g, item))
+    df = spark.createDataFrame(rows, "g string, item string").repartition(16)
+    got = {(r.g, r.item): r.estimate for r in frequent_items(df, ["g"], "item", 0.01, k=100).collect()}
+    for g in ("a", "b"):
+        c = Counter(i for gg, i in rows if gg == g)
+        n = sum(c.values())
+        for item, cnt in c.items():
+            if cnt >= 0.01 * n:
+                assert (g, item) in got and 0 <= cnt - got[(g, item)] <= n / 101
+            elif cnt < 0.01 * n - n / 101:
+                assert (g, item) not in got
