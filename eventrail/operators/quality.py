@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventrail.functions.text import octets
 from eventrail.operators.ordered import running_rank, time_chunk
 from eventrail.operators.records import distinct_records
+from eventrail.session import materialize
 
 RECORD_COLS = ["topic", "part_no", "seq"]
 
@@ -38,9 +39,12 @@ def error_budget_ranks(rows: DataFrame, by: list[str] = ["part_no"],
     """Distinct corrupt records with ``budget_rank``, their position within ``by``.
 
     Ranks are computed chunk-wise by minute of record time, so a burst of
-    corrupt input on one partition is still spread over many tasks.
+    corrupt input on one partition is still spread over many tasks.  The
+    corrupt records (a small share of the input) are checkpointed first, so
+    the decoding upstream runs once for both branches of the ranking.
     """
-    corrupt = distinct_records(rows.where(F.col(status) == "corrupt"), ["ts", "key", "value"])
+    corrupt = materialize(distinct_records(rows.where(F.col(status) == "corrupt"),
+                                           ["ts", "key", "value"]))
     return running_rank(corrupt, by, order, time_chunk("ts"), out="budget_rank")
 
 

@@ -21,7 +21,7 @@ from eventrail.operators.quality import budget_guard, error_budget_ranks, size_b
 from eventrail.operators.records import distinct_records
 from eventrail.operators.routing import (Rule, load_rules, route, route_expr, rule_holds,
                                          rules_from_table)
-from eventrail.session import new_run_dir
+from eventrail.session import materialize, new_run_dir
 from eventrail.sources.sinks import write_table
 from eventrail.sources.topics import read_router_input, read_table
 
@@ -380,9 +380,9 @@ def approx_distinct_keys_per_destination(spark: SparkSession, data_dir: str,
     estimate is small the count is made exact from that destination's few keys,
     since sketches are not exact at tiny cardinalities.
     """
-    rec = distinct_records(
+    rec = materialize(distinct_records(
         routed_rows(spark, data_dir, BANNER).where(F.col("status") == "routed")
-        .select(*RECORD_COLS, "destination", "key"), ["destination", "key"])
+        .select(*RECORD_COLS, "destination", "key"), ["destination", "key"]))
     est = rec.groupBy("destination").agg(
         F.count(F.lit(1)).alias("records"), F.approx_count_distinct("key", rsd).alias("approx"))
     small = est.where(F.col("approx") < exact_below).select("destination")
