@@ -1,4 +1,4 @@
-"""Record-by-record reference models, used to check the Spark jobs exactly.
+"""Record-by-record models, used to check the Spark jobs exactly.
 
 They replay records one at a time as a single-threaded consumer would, which
 is the definition the distributed jobs must reproduce.
