@@ -105,6 +105,11 @@ _DECODER = json.JSONDecoder(object_pairs_hook=_Obj, parse_int=_Num, parse_float=
                             parse_constant=_reject_constant)
 
 
+def _utf8_safe(s: str) -> str:
+    """Replace each unpaired surrogate (from a lone \\uD8xx escape) by '?', as the JVM does."""
+    return s.encode("utf-8", "replace").decode("utf-8")
+
+
 def _text_of(v) -> str:
     if v is None:
         return "null"
@@ -114,7 +119,7 @@ def _text_of(v) -> str:
         return "false"
     if isinstance(v, list):  # objects and arrays
         return ""
-    return str(v)
+    return _utf8_safe(str(v))
 
 
 def _last_member(root, name):
@@ -170,7 +175,8 @@ def scan_payload(text: str | None, text_fields=tuple(ROUTING_FIELDS),
         fields.append(_text_of(v) if found else None)
     for name in string_fields:
         found, v = _last_member(root, name) if kind == "object" else (False, None)
-        fields.append(v if found and isinstance(v, str) and not isinstance(v, _Num) else None)
+        fields.append(_utf8_safe(v) if found and isinstance(v, str) and not isinstance(v, _Num)
+                      else None)
     return ("ok", kind, compact, *fields)
 
 

@@ -151,7 +151,8 @@ def field_text(fields: dict, name: str):
         return "false"
     if isinstance(v, list):
         return ""
-    return str(v)
+    # An unpaired surrogate escape has no UTF-8 form; it reads as '?'.
+    return str(v).encode("utf-8", "replace").decode("utf-8")
 
 
 def route_record(value: bytes | None, rules):

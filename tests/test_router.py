@@ -159,3 +159,13 @@ def test_corrupt_budget_ranks(spark, odd):
         assert got[p].breached == (len(recs) > 2)
         if len(recs) > 2:
             assert (got[p].fail_topic, got[p].fail_seq) == (recs[2][1], recs[2][2])
+
+
+def test_unpaired_surrogate_escapes(spark):
+    # Made-up payloads with lone surrogate escapes, one decided in the JVM and
+    # one (repeated member) by the Python helper; both read them as '?'.
+    vals = [b'{"applId":"a\\ud800b","subAppId":""}',
+            b'{"applId":"q","applId":"x\\ud83d\\ude00y\\udc00","subAppId":""}']
+    df = spark.createDataFrame([("t", 0, i, None, None, v) for i, v in enumerate(vals)], RAW_ENVELOPE)
+    got = {r.seq: r.appl_id for r in with_payload(df).collect()}
+    assert got == {0: "a?b", 1: "x\U0001F600y?"}
