@@ -228,3 +228,25 @@ def test_document_word_counts(spark, sf001):
             want.update(w.lower() for w in regex.findall(r"[\p{L}\p{N}]+", r.text))
     got = {r.word: r.occurrences for r in processors.document_word_counts(spark, sf001).collect()}
     assert got == dict(want)
+
+
+def test_coverage_of_the_overlapping_rule_set(spark, sf001, model):
+    first = [("mx-any", "mxoa", None, "mx-any-output-topic")] + RULES
+    cov = {r.rule_order: (r.satisfied, r.taken) for r in R.route_rule_coverage(spark, sf001).collect()
+           if r.rule_set == "banner_first"}
+    overlap = {r.seq: r.route for r in R.route_first_match_overlap(spark, sf001).collect()}
+    assert len(overlap) > 0
+    for order, (route, a, s, dest) in enumerate(first, start=1):
+        satisfied = taken = 0
+        for k, m in model.items():
+            status, kind, _, f = m["parse"]
+            st, rt, *_ = route_record(m["row"].value, first)
+            if rt == route:
+                taken += 1
+            if status != "ok":
+                continue
+            ap, sb = field_text(f, "applId"), field_text(f, "subAppId")
+            if ap is not None and ap.lower() == a and (s is None or (sb is not None and sb.lower() == s)):
+                satisfied += 1
+        assert cov[order] == (satisfied, taken), route
+    assert cov[2][0] > cov[2][1]
