@@ -161,17 +161,35 @@ def _version_ranges(records: DataFrame, interval_ms: int, width: int,
 
 
 def snapshots(records: DataFrame, interval_ms: int, width: int = SEQ_CHUNK,
-              from_seq: DataFrame | None = None) -> DataFrame:
+              from_seq: DataFrame | None = None, bucket: int = 1024) -> DataFrame:
     """Full keyed state of each partition at every tick of stream time.
 
     ``from_seq`` (part_no, from_seq) restricts the output to ticks caused by
     records at or after that offset; earlier records still build the state.
+
+    Tick numbers are dense (1, 2, ... per partition), so ticks are grouped
+    into buckets of ``bucket`` consecutive ticks, each one row holding its
+    ticks in order.  A key version is copied to the buckets its range
+    overlaps and joined to them; its snapshot rows are then sliced out of the
+    bucket's array and exploded after the join.  The shuffle carries versions
+    and ticks, never the (keys x ticks) output.
     """
     versions, tick_rows = _version_ranges(records, interval_ms, width, from_seq)
-    exploded = versions.select("part_no", "key", "value",
-                               F.explode(F.sequence("lo", "hi")).alias("tick_no"))
-    return exploded.join(tick_rows, ["part_no", "tick_no"]).select(
-        "part_no", "tick_seq", "tick_ts", "key", "value")
+    b = F.lit(bucket)
+    ticks_b = (tick_rows.withColumn("_b", F.floor((F.col("tick_no") - 1) / b).cast("long"))
+               .groupBy("part_no", "_b")
+               .agg(F.sort_array(F.collect_list(F.struct("tick_no", "tick_seq", "tick_ts"))).alias("_ticks")))
+    first_b = F.floor((F.col("lo") - 1) / b).cast("long")
+    last_b = F.floor((F.col("hi") - 1) / b).cast("long")
+    versions_b = versions.select("part_no", "key", "value", "lo", "hi",
+                                 F.explode(F.sequence(first_b, last_b)).alias("_b"))
+    base = F.col("_b") * b
+    start = F.greatest(F.col("lo"), base + 1) - base
+    end = F.least(F.col("hi"), base + b) - base
+    return (versions_b.join(ticks_b, ["part_no", "_b"])
+            .select("part_no", "key", "value",
+                    F.inline(F.slice("_ticks", start.cast("int"), (end - start + 1).cast("int"))))
+            .select("part_no", "tick_seq", "tick_ts", "key", "value"))
 
 
 def snapshot_sizes(records: DataFrame, interval_ms: int, width: int = SEQ_CHUNK) -> DataFrame:

@@ -23,7 +23,7 @@ def changelog(request, spark):
 def test_snapshots_match_replay(changelog, interval_ms, width):
     rows = _rows(changelog)
     ticks, snaps, _, _ = replay_state(rows, interval_ms)
-    got = S.snapshots(S.changelog_records(changelog), interval_ms, width).collect()
+    got = S.snapshots(S.changelog_records(changelog), interval_ms, width, bucket=5).collect()
     got = sorted((r.part_no, r.tick_seq, r.tick_ts, r.key, r.value) for r in got)
     assert got == sorted(snaps)
     tl = S.tick_list(S.changelog_records(changelog), interval_ms, width).collect()
