@@ -75,3 +75,15 @@ def test_frequent_items_guarantees(spark):
                 assert (g, item) in got and 0 <= cnt - got[(g, item)] <= n / 101
             elif cnt < 0.01 * n - n / 101:
                 assert (g, item) not in got
+
+
+def test_audit_tap_reports_records(spark):
+    from pyspark.sql import Observation
+
+    from eventrail.operators.quality import audit_tap
+
+    rows = _rows(spark, [(0, GOOD), (1, GOOD), (0, BAD)])
+    seen = Observation("mx-od")
+    tapped = audit_tap(rows.where("status = 'routed'"), "mx-od", seen).collect()
+    assert [(r.label, r.key, r.value) for r in tapped] == [("mx-od", "k", GOOD.decode())] * 2
+    assert seen.get["records"] == 2
