@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a maximal run of Unicode letters (L*) or numbers (N*); anything
-# else separates words.
-WORD_PATTERN = r"[\p{L}\p{N}]+"
+# A word is a maximal run of Unicode letters (L*) or numbers (N*); a run of
+# anything else separates words.
 SEPARATOR_PATTERN = r"[^\p{L}\p{N}]+"
 
 
-def words(text: Column) -> Column:
-    """The words of a text, lower-cased after splitting, as an array (NULL text: empty)."""
-    return F.transform(F.coalesce(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0),
-                                  F.array().cast("array<string>")), lambda w: F.lower(w))
-
-
 def explode_words(df, text: str = "text", out: str = "word"):
     """One row per word of ``text``, lower-cased after splitting (NULL text: no rows).
 

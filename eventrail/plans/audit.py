@@ -16,7 +16,6 @@ from eventrail.operators.records import dedupe_redeliveries as _dedupe
 from eventrail.operators.records import distinct_records
 from eventrail.operators.sketches import frequent_items
 from eventrail.session import new_run_dir
-from eventrail.sources.positions import committed_positions
 from eventrail.sources.sinks import write_table
 from eventrail.sources.topics import (RAW_ENVELOPE, TEXT_ENVELOPE, read_router_input, read_table,
                                       read_topics, table_path)
@@ -172,10 +171,6 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("max_seq") + 1 - F.coalesce("committed_seq", "min_seq")).alias("lag")))
 
 
-def committed(spark: SparkSession, data_dir: str, app_id: str, topic: str | None = None) -> DataFrame:
-    return committed_positions(read_table(spark, data_dir, "consumer_commits"), app_id, topic)
-
-
 # ------------------------------------------------------------------ SQL oracles
 # The same results stated in DuckDB SQL over the input tables, for testing.
 

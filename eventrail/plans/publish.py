@@ -14,7 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrail.functions.text import decode_text
 from eventrail.operators.records import distinct_records
 from eventrail.operators.routing import branches
 from eventrail.plans import router as R
@@ -179,12 +178,6 @@ def consume_new_records(spark: SparkSession, records: DataFrame, commits: DataFr
     return handled
 
 
-def quarantine_preview(classified: DataFrame) -> DataFrame:
-    """Records set aside by a run, with the key as text."""
-    return classified.where(F.col("outcome").isin("corrupt", "invalid", "oversize")).select(
-        *R.RECORD_COLS, "outcome", decode_text(F.col("key").cast("binary")).alias("key"))
-
-
 # ------------------------------------------------------------------ SQL oracles
 # The same results stated in DuckDB SQL over the input tables, for testing.
 

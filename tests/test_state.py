@@ -115,3 +115,17 @@ def test_snapshot_changes_rebuild_snapshots(changelog, interval_ms):
     got = S.snapshot_changes(S.changelog_records(changelog), interval_ms, 3).collect()
     got_set = {(r.part_no, r.tick_seq, r.key, r.value, r.change) for r in got}
     assert len(got_set) == len(got) and got_set == set(expected)
+
+
+def test_versioned_state_table_merges(spark, changelog, tmp_path):
+    from eventrail.plans.snapshotter import merge_into_table
+
+    mid = changelog.approxQuantile("seq", [0.5], 0.0)[0]
+    table = str(tmp_path / "state")
+    v = merge_into_table(spark, table, 0, changelog.where(F.col("seq") <= mid))
+    v = merge_into_table(spark, table, v, changelog.where(F.col("seq") > mid))
+    v = merge_into_table(spark, table, v, changelog.where(F.col("seq") <= mid))
+    got = spark.read.parquet(f"{table}/v{v}").where("value is not null")
+    want = S.live_state(changelog)
+    assert sorted(tuple(r) for r in got.select("part_no", "key", "value", "seq").collect()) == \
+        sorted(tuple(r) for r in want.select("part_no", "key", "value", "seq").collect())
