@@ -204,7 +204,7 @@ GROUP BY topic, part_no
 
 PAYLOAD_SIZE_PROFILE_SQL = f"""
 SELECT topic, count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS null_values,
-       sum(octet_length(value)) AS total_bytes, min(octet_length(value)) AS min_bytes,
+       sum(octet_length(value))::BIGINT AS total_bytes, min(octet_length(value)) AS min_bytes,
        max(octet_length(value)) AS max_bytes, avg(octet_length(value)) AS avg_bytes
 FROM {_ROUTER_RECORDS} GROUP BY topic
 """
@@ -212,7 +212,7 @@ FROM {_ROUTER_RECORDS} GROUP BY topic
 PARTITION_KEY_SKEW_SQL = f"""
 WITH per_key AS (SELECT topic, part_no, key, count(*) AS n FROM {_ROUTER_RECORDS}
                  GROUP BY topic, part_no, key),
-parts AS (SELECT topic, part_no, sum(n) AS records FROM per_key GROUP BY topic, part_no),
+parts AS (SELECT topic, part_no, sum(n)::BIGINT AS records FROM per_key GROUP BY topic, part_no),
 tops AS (SELECT topic, part_no, key AS top_key, n AS top_key_records FROM (
            SELECT *, row_number() OVER (PARTITION BY topic, part_no ORDER BY n DESC, key) AS rn
            FROM per_key WHERE key IS NOT NULL) WHERE rn = 1)

@@ -242,14 +242,14 @@ _TICKED = f"""
 """
 
 STREAM_TIME_TICKS_SQL = f"""
-SELECT part_no, seq AS tick_seq, make_timestamp(stream_ms * 1000) AS tick_ts,
-       lag(make_timestamp(stream_ms * 1000)) OVER (PARTITION BY part_no ORDER BY seq) AS prev_tick_ts
+SELECT part_no, seq AS tick_seq, (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(stream_ms)) AS tick_ts,
+       lag((TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(stream_ms))) OVER (PARTITION BY part_no ORDER BY seq) AS prev_tick_ts
 FROM {_TICKED.format(interval=1000)} WHERE is_tick
 """
 
 _SNAPSHOTS = """
 WITH t AS (SELECT * FROM {ticked}),
-ticks AS (SELECT part_no, seq AS tick_seq, make_timestamp(stream_ms * 1000) AS tick_ts FROM t WHERE is_tick),
+ticks AS (SELECT part_no, seq AS tick_seq, (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(stream_ms)) AS tick_ts FROM t WHERE is_tick),
 versions AS (SELECT part_no, key, value, seq,
                     lead(seq) OVER (PARTITION BY part_no, key ORDER BY seq) AS next_seq FROM t)
 SELECT v.part_no, k.tick_seq, k.tick_ts, v.key, v.value
@@ -263,7 +263,7 @@ PERIODIC_SNAPSHOTS_DAILY_SQL = _SNAPSHOTS.format(ticked=_TICKED.format(interval=
 
 SNAPSHOT_STATE_SIZES_SQL = f"""
 WITH snaps AS ({SHELF_SNAPSHOTTER_BATCH_SQL}),
-ticks AS (SELECT part_no, seq AS tick_seq, make_timestamp(stream_ms * 1000) AS tick_ts
+ticks AS (SELECT part_no, seq AS tick_seq, (TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(stream_ms)) AS tick_ts
           FROM {_TICKED.format(interval=1000)} WHERE is_tick)
 SELECT t.part_no, t.tick_seq, t.tick_ts, count(s.key) AS live_keys
 FROM ticks t LEFT JOIN snaps s ON s.part_no = t.part_no AND s.tick_seq = t.tick_seq
