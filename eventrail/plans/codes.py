@@ -70,3 +70,23 @@ def distinct_numbers_per_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DISTINCT_NUMBERS_SQL = "SELECT DISTINCT n FROM number_lists"
 DISTINCT_NUMBERS_PER_LIST_SQL = "SELECT DISTINCT list_name, n FROM number_lists"
+
+_CODE_WORDS = "(SELECT DISTINCT word_id, word FROM code_words WHERE word IS NOT NULL)"
+
+CODE_WORD_ANAGRAM_GROUPS_SQL = f"""
+SELECT array_to_string(list_sort(string_split(word, '')), '') AS signature,
+       count(DISTINCT word) AS words, count(DISTINCT word_id) AS ids
+FROM {_CODE_WORDS} GROUP BY 1
+"""
+
+PERMUTATION_COUNTS_SQL = f"""
+WITH w AS {_CODE_WORDS},
+chars AS (SELECT word_id, unnest(string_split(word, '')) AS ch FROM w WHERE length(word) > 0),
+repeats AS (SELECT word_id, ch, count(*) AS k FROM chars GROUP BY word_id, ch),
+denominators AS (SELECT word_id, product(factorial(k::INTEGER)) AS d FROM repeats GROUP BY word_id)
+SELECT w.word_id, w.word, length(w.word)::INTEGER AS length,
+       factorial(length(w.word)::INTEGER)::BIGINT AS orderings,
+       round(factorial(length(w.word)::INTEGER) / coalesce(d, 1))::BIGINT AS distinct_orderings,
+       length(w.word) <= 8 AS within_max_len
+FROM w LEFT JOIN denominators USING (word_id)
+"""

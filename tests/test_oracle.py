@@ -42,6 +42,8 @@ CASES = {
     "consumer_lag": (audit.consumer_lag, audit.CONSUMER_LAG_SQL),
     "incremental_new_records": (publish.incremental_new_records, publish.INCREMENTAL_NEW_RECORDS_SQL),
     "distinct_numbers": (codes.distinct_numbers, codes.DISTINCT_NUMBERS_SQL),
+    "code_word_anagram_groups": (codes.code_word_anagram_groups, codes.CODE_WORD_ANAGRAM_GROUPS_SQL),
+    "permutation_counts": (codes.permutation_counts, codes.PERMUTATION_COUNTS_SQL),
     "distinct_numbers_per_list": (codes.distinct_numbers_per_list, codes.DISTINCT_NUMBERS_PER_LIST_SQL),
 }
 
