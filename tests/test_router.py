@@ -169,3 +169,10 @@ def test_unpaired_surrogate_escapes(spark):
     df = spark.createDataFrame([("t", 0, i, None, None, v) for i, v in enumerate(vals)], RAW_ENVELOPE)
     got = {r.seq: r.appl_id for r in with_payload(df).collect()}
     assert got == {0: "a?b", 1: "x\U0001F600y?"}
+
+
+def test_fail_mode_stops_at_an_invalid_record(cases_df):
+    with pytest.raises(Exception, match="invalid record"):
+        route(with_payload(cases_df), BANNER_RULES, on_invalid="fail").collect()
+    valid_only = cases_df.where("seq < 8")
+    assert route(with_payload(valid_only), BANNER_RULES, on_invalid="fail").count() == 8
