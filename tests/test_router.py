@@ -176,3 +176,14 @@ def test_fail_mode_stops_at_an_invalid_record(cases_df):
         route(with_payload(cases_df), BANNER_RULES, on_invalid="fail").collect()
     valid_only = cases_df.where("seq < 8")
     assert route(with_payload(valid_only), BANNER_RULES, on_invalid="fail").count() == 8
+
+
+def test_routing_plan_is_narrow_and_parses_once(spark, sf001):
+    from eventrail.sources.topics import read_router_input
+
+    routed = route(with_payload(read_router_input(spark, sf001)), BANNER_RULES).where("status = 'routed'")
+    plan = routed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == 1
+    # Two strict parses per payload (the two wrappers), none re-inlined by the filter.
+    assert plan.count("parseJson") == 2
