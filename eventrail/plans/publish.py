@@ -36,9 +36,15 @@ def classify(spark: SparkSession, data_dir: str, raw: DataFrame, run_dir: str,
     destination and the invalid reason.  Returns it read back.
     """
     rows = R.routed_rows(spark, data_dir, R.BANNER, raw=raw)
-    rows = rows.select(*R.RECORD_COLS, "ts", F.col("key_text").alias("key"), "value",
-                       "parse_status", R.outcome_col(max_bytes).alias("outcome"),
-                       F.col("compact").alias("compact"), "route", "destination", "reason", "field")
+    outcome = R.outcome_col(max_bytes)
+    # Carry the raw payload only where a quarantine table needs it and the
+    # compact payload only where it is published, so the de-duplication
+    # shuffle moves each payload once.
+    rows = rows.select(*R.RECORD_COLS, "ts", F.col("key_text").alias("key"),
+                       F.when(outcome.isin("corrupt", "invalid"), F.col("value")).alias("value"),
+                       "parse_status", outcome.alias("outcome"),
+                       F.when(outcome.isin("routed", "oversize"), F.col("compact")).alias("compact"),
+                       "route", "destination", "reason", "field")
     rec = distinct_records(rows, ["ts", "key", "value", "parse_status", "outcome", "compact",
                                   "route", "destination", "reason", "field"])
     path = os.path.join(run_dir, "classified")
