@@ -107,11 +107,13 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     language teach nothing; without any others the model knows no language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    # One entry per language, as in the model itself; the texts are never shuffled.
+    shares = [F.lit(x) for r in rows.groupBy("lang").count().collect() for x in (r.lang, texts / r["count"])]
+    if not shares:
+        return fit([])
     place = F.xxhash64("text")
     start = F.pmod(F.xxhash64(place), F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
-    share = F.pmod(place, F.lit(1_000_003)) / F.lit(1_000_003.0)
-    sample = (rows.join(counts, "lang").where(share < F.lit(texts) / F.col("n"))
+    sample = (rows.where(F.pmod(place, F.lit(1_000_003)) / F.lit(1_000_003.0) < F.create_map(*shares)[F.col("lang")])
               .select(F.substring("text", start.cast("int"), F.lit(chars)).alias("text"), "lang"))
     return fit([(r.text, r.lang) for r in sample.collect()])
 
