@@ -32,10 +32,10 @@ def neighbour_graph(points: np.ndarray, k: int = GRAPH_NEIGHBOURS) -> np.ndarray
     """Indices of each point's ``k`` nearest others."""
     k = min(k, len(points) - 1)
     found = []
-    for at in range(0, len(points), 512):
-        away = squared_distances(points[at:at + 512], points)
+    for at in range(0, len(points), 256):
+        away = squared_distances(points[at:at + 256], points)
         away[np.arange(len(away)), at + np.arange(len(away))] = np.inf
-        found.append(np.argpartition(away, k - 1, axis=1)[:, :k] if k else np.empty((len(away), 0), int))
+        found.append(np.argpartition(away, k - 1, axis=1)[:, :k].copy() if k else np.empty((len(away), 0), int))
     return np.concatenate(found)
 
 

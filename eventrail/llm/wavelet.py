@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -57,7 +58,7 @@ class WaveletMatrix:
             per_block = np.bitwise_count(padded.view(np.uint64)).reshape(-1, BLOCK_BITS // 64).sum(1, dtype=np.int64)
             planes.append(padded.tobytes())
             ones.append((np.cumsum(per_block) - per_block).astype("<u4").tobytes())
-            values = np.concatenate([values[~high], values[high]])
+            values = np.concatenate([values[np.flatnonzero(~high)], values[np.flatnonzero(high)]])
         return cls(len(values), planes, ones)
 
     def _rank(self, plane: int, end: int) -> int:
@@ -113,7 +114,7 @@ class WaveletMatrix:
         for k in reversed(range(len(self.planes))):
             high = np.unpackbits(self.planes[k], count=self.length, bitorder="little").astype(bool)
             dealt = np.empty_like(values)
-            dealt[~high], dealt[high] = values[:self.zeros[k]], values[self.zeros[k]:]
+            dealt[np.flatnonzero(~high)], dealt[np.flatnonzero(high)] = values[:self.zeros[k]], values[self.zeros[k]:]
             values = dealt | high.astype(values.dtype) << (len(self.planes) - 1 - k)
         return values.astype("<u4")
 
@@ -130,7 +131,7 @@ class LibraryEncoder(WordEncoder):
     def learn(self, words) -> None:
         words = list(words)
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.known[word] = array("I", found.ids).tobytes()
 
 
 @lru_cache(maxsize=2)
