@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventrail.session import new_run_dir
+
 NO_ID = -(1 << 63)
 
 
@@ -15,6 +17,13 @@ def identity(id_col: str = "doc_id", text_col: str = "text") -> tuple[Column, Co
             F.coalesce(F.xxhash64(text), F.lit(0)).alias("body"))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate to the shared folder as Parquet, which packs repeated ids well, and read it."""
+    path = f"{new_run_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def take_copies(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that ``chosen`` (doc, body, copies) names, each as often as it says.
 

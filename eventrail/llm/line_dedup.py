@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrail.llm.documents import identity
+from eventrail.llm.documents import identity, stored
 from eventrail.session import materialize
 
 # Shorter lines are duplicates only when equal: one word is too much of them.
@@ -38,13 +38,29 @@ def _halves(line: Column, words: Column) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def _variants(line: Column, words: Column) -> Column:
-    """(slot, key) of the whole line (slot 0) and of the line without each word (slots 1 to n)."""
-    def without(slot: Column) -> Column:
-        left, right = _first_words(line, slot - 1), _first_words(line, slot - words)
-        space = F.when((slot > 1) & (slot < words), F.lit(" ")).otherwise(F.lit(""))
-        return F.xxhash64(F.when(slot == 0, line).otherwise(F.concat(left, space, right)))
-    return F.transform(F.sequence(F.lit(0), words), lambda slot: F.struct(slot.alias("slot"), without(slot).alias("key")))
+def _variants(texts: DataFrame) -> DataFrame:
+    """``at``, ``slot`` and ``key`` of each whole line (slot 0) and of the line without each word.
+
+    A key hashes the pairs of adjacent words by their sum, so leaving out a word
+    only exchanges the pairs around it, however long the line is.
+    """
+    pair = lambda a, b: F.xxhash64(a, b)
+    high, low = lambda h: F.shiftright(h, 32), lambda h: h.bitwiseAND(F.lit(0xFFFFFFFF))
+    edge = F.array(F.lit(""))
+    words = texts.select("at", F.split("line", " ").alias("words"))
+    padded = words.select("at", "words", F.concat(edge, "words").alias("left"), F.concat("words", edge).alias("right"))
+    hashes = F.zip_with("left", "right", pair)
+    total = lambda part: F.aggregate(F.transform("hashes", part), F.lit(0).cast("long"), lambda a, x: a + x)
+    around = F.arrays_zip(F.col("left").alias("before"), F.col("words").alias("word"),
+                          F.slice("right", F.lit(2), F.size("words")).alias("after"))
+    summed = (padded.withColumn("hashes", hashes).withColumn("around", around)
+              .select("at", total(high).alias("high"), total(low).alias("low"), "around"))
+    cut = summed.select("at", "high", "low", F.posexplode("around").alias("slot", "w")).where("w.word IS NOT NULL")
+    old, now = (pair(F.col("w.before"), F.col("w.word")), pair(F.col("w.word"), F.col("w.after"))), pair(
+        F.col("w.before"), F.col("w.after"))
+    less = lambda name, part: F.col(name) - part(old[0]) - part(old[1]) + part(now)
+    return summed.select("at", F.lit(0).alias("slot"), F.xxhash64("high", "low").alias("key")).union(
+        cut.select("at", F.col("slot") + 1, F.xxhash64(less("high", high), less("low", low))))
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -58,23 +74,23 @@ def one_edit_apart(a: Column, b: Column) -> Column:
 
 def _near_lines(docs: DataFrame, lines: DataFrame, edit_words: int) -> DataFrame:
     """First occurrences (doc, body, pos) of lines one edit from an earlier line."""
-    firsts = materialize(lines.where(F.col("words") >= edit_words).groupBy("line_a", "line_b").agg(
-        F.min(F.struct(*FIRST, "halves")).alias("first")).select("first.*"))
-    halves = firsts.select(*FIRST, F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    places = halves.join(shared, "half").groupBy("doc", "body").agg(F.collect_set("pos").alias("places"))
-    texts = materialize(
+    long = lines.where(F.col("words") >= edit_words)
+    halves = long.select(*FIRST, "line_a", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.min("line_a").alias("a"), F.max("line_a").alias("b")).where("a <> b").select("half")
+    firsts = halves.join(shared, "half").groupBy("line_a").agg(F.min(F.struct(*FIRST)).alias("first")).select("first.*")
+    places = firsts.groupBy("doc", "body").agg(F.collect_set("pos").alias("places"))
+    texts = stored(
         docs.join(places, ["doc", "body"]).dropDuplicates(["doc", "body"])
         .withColumn("lines", F.split("text", "\n")).select("doc", "body", "lines", F.explode("places").alias("pos"))
-        .select(F.struct(*FIRST).alias("at"), F.col("lines")[F.col("pos")].alias("line")))
-    words = F.size(F.split("line", " "))
-    variants = materialize(texts.select("at", F.inline(_variants(F.col("line"), words))))
-    met = variants.groupBy("key", "slot").agg(F.min("at").alias("earliest"), F.count(F.lit(1)).alias("n"))
-    keys = met.groupBy("key").agg(
-        F.min(F.when(F.col("slot") == 0, F.col("earliest"))).alias("whole"),
-        F.min(F.when(F.col("slot") > 0, F.col("earliest"))).alias("cut"), F.sum("n").alias("all")).where("all > 1")
+        .select(F.struct(*FIRST).alias("at"), F.col("lines")[F.col("pos")].alias("line")), "lines")
+    variants = _variants(texts)
+    met = variants.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    variants = materialize(variants.join(met, "key"))
+    slots = variants.groupBy("key", "slot").agg(F.min("at").alias("earliest"))
+    keys = slots.groupBy("key").agg(F.min(F.when(F.col("slot") == 0, F.col("earliest"))).alias("whole"),
+                                    F.min(F.when(F.col("slot") > 0, F.col("earliest"))).alias("cut"))
     earliest = F.when(F.col("slot") == 0, F.col("cut")).otherwise(F.least("earliest", "whole"))
-    found = met.join(keys, "key").select("key", "slot", earliest.alias("before")).where("before IS NOT NULL")
+    found = slots.join(keys, "key").select("key", "slot", earliest.alias("before")).where("before IS NOT NULL")
     pairs = variants.join(found, ["key", "slot"]).where("before < at").select("at", "before").distinct()
     earlier = texts.select(F.col("at").alias("before"), F.col("line").alias("earlier"))
     return (pairs.join(texts, "at").join(earlier, "before")
@@ -97,11 +113,11 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     doc, body = identity(id_col, text_col)
     keyed = docs.select(doc, body, text.alias("text"))
     words = F.size(F.split("line", " "))
-    lines = materialize(
+    lines = stored(
         keyed.select("doc", "body", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
         .where(F.col("line").rlike(r"\S")).withColumn("words", words)
         .select(*FIRST, F.xxhash64("line").alias("line_a"), F.xxhash64(F.lit("b"), "line").alias("line_b"), "words",
-                F.when(words >= edit_words, _halves(F.col("line"), words)).alias("halves")))
+                F.when(words >= edit_words, _halves(F.col("line"), words)).alias("halves")), "places")
     groups = lines.groupBy("line_a", "line_b").agg(F.min(F.struct(*FIRST)).alias("first"), F.count(F.lit(1)).alias("n"))
     repeats = (lines.join(groups.where("n > 1").drop("n"), ["line_a", "line_b"])
                .where(F.struct(*FIRST) != F.col("first")).select(*FIRST))
