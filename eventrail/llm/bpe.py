@@ -26,7 +26,7 @@ from eventrail.llm.words import WordEncoder, text_groups
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Words encoded by one recursive query.
-QUERY_WORDS = 50_000
+QUERY_WORDS = 20_000
 ORDER = 1 << 32
 
 CONTRACT = f"""
@@ -66,7 +66,7 @@ class Encoder(WordEncoder):
         merges = [(ranks[token[:cut]], ranks[token[cut:]], rank)
                   for token, rank in ranks.items() for cut in range(1, len(token))
                   if token[:cut] in ranks and token[cut:] in ranks]
-        self.duck = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+        self.duck = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "temp_directory": ""})
         self._register("merge_rows", dict(zip(("head", "tail", "rank"), np.array(merges, np.int32).reshape(-1, 3).T)))
         self.duck.execute("CREATE TABLE merges AS FROM merge_rows")
 
@@ -120,24 +120,26 @@ def encode_documents(docs: DataFrame, rank_file: str, text_col: str = "text", di
     docs.sparkSession.sparkContext.addFile(rank_file)
     name = os.path.basename(rank_file)
     kept = [f for f in docs.schema.fields if f.name.lower() not in new]
-    rows = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(text_col).cast("string").alias("_text"))
+    place = [f.name for f in kept].index(text_col)
+
+    kinds = [pa.int64(), *((pa.string(), pa.string()) if digest else (pa.list_(pa.int32()), pa.binary()))]
 
     def run(batches):
         encoder = _encoder(name)
         for batch in batches:
-            results = []
-            for texts in text_groups(batch.column(batch.num_columns - 1)):
+            at = 0
+            for texts in text_groups(batch.column(place)):
+                results = []
                 for ids in encoder.encode_batch(texts):
                     raw = encoder.decode(ids)
                     results.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(raw).hexdigest())
                                    if digest else (len(ids), ids.astype(np.int32), raw))
-            columns = list(zip(*results)) or [(), (), ()]
-            kinds = [pa.int64(), *((pa.string(), pa.string()) if digest else (pa.list_(pa.int32()), pa.binary()))]
-            yield pa.record_batch([*batch.columns[:-1], *[pa.array(c, k) for c, k in zip(columns, kinds)]],
-                                  [*batch.schema.names[:-1], *new])
+                made = [pa.array(column, kind) for column, kind in zip(zip(*results), kinds)]
+                yield pa.record_batch([*batch.slice(at, len(texts)).columns, *made], [*batch.schema.names, *new])
+                at += len(texts)
 
     schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in kept], *[f"{k} {v}" for k, v in new.items()]])
-    return rows.mapInArrow(run, schema)
+    return docs.select(*[F.col(f"`{f.name}`") for f in kept]).mapInArrow(run, schema)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,18 +127,18 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     new = {"lang_pred": "string", "score": "double", "ambiguous": "boolean"}
     known = docs.sparkSession.sparkContext.broadcast(model)
     kept = [f for f in docs.schema.fields if f.name.lower() not in new]
-    rows = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(text_col).cast("string").alias("_text"))
+    place = [f.name for f in kept].index(text_col)
 
     def run(batches):
         for batch in batches:
-            found = [known.value.predict(t.as_py()) for t in batch.column(batch.num_columns - 1)]
+            found = [known.value.predict(t.as_py()) for t in batch.column(place)]
             columns = list(zip(*found)) or [(), (), ()]
             yield pa.record_batch(
-                [*batch.columns[:-1], *[pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.float64(), pa.bool_()))]],
-                [*batch.schema.names[:-1], *new])
+                [*batch.columns, *[pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.float64(), pa.bool_()))]],
+                [*batch.schema.names, *new])
 
     schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in kept], *[f"{k} {v}" for k, v in new.items()]])
-    return rows.mapInArrow(run, schema)
+    return docs.select(*[F.col(f"`{f.name}`") for f in kept]).mapInArrow(run, schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

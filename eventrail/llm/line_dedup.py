@@ -86,11 +86,11 @@ def _near_lines(docs: DataFrame, lines: DataFrame, edit_words: int) -> DataFrame
     variants = _variants(texts)
     met = variants.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     variants = materialize(variants.join(met, "key"))
-    slots = variants.groupBy("key", "slot").agg(F.min("at").alias("earliest"))
+    slots = variants.groupBy("key", "slot").agg(F.min("at").alias("earliest"), F.max("at").alias("latest"))
     keys = slots.groupBy("key").agg(F.min(F.when(F.col("slot") == 0, F.col("earliest"))).alias("whole"),
                                     F.min(F.when(F.col("slot") > 0, F.col("earliest"))).alias("cut"))
     earliest = F.when(F.col("slot") == 0, F.col("cut")).otherwise(F.least("earliest", "whole"))
-    found = slots.join(keys, "key").select("key", "slot", earliest.alias("before")).where("before IS NOT NULL")
+    found = slots.join(keys, "key").where(earliest < F.col("latest")).select("key", "slot", earliest.alias("before"))
     pairs = variants.join(found, ["key", "slot"]).where("before < at").select("at", "before").distinct()
     earlier = texts.select(F.col("at").alias("before"), F.col("line").alias("earlier"))
     return (pairs.join(texts, "at").join(earlier, "before")

@@ -23,11 +23,11 @@ WEIGHTS = (5, 2, 1)
 
 
 def fit_lengths(lengths: list[int], counts: list[int], budget: int) -> list[int]:
-    """How many documents of each length to take for a total as near below ``budget`` as can be.
+    """How many documents of each length to take so that their total fills ``budget``.
 
     Most of the budget is dealt in proportion to the counts, which keeps the
     source's own mix of lengths; the rest, at most two of the longest lengths,
-    is fitted by a bounded subset-sum over the documents left.
+    is fitted as closely as can be by a bounded subset-sum over the documents left.
     """
     total = sum(n * c for n, c in zip(lengths, counts))
     if budget >= total:

@@ -11,7 +11,7 @@ import regex
 # The split pattern published with the byte-level vocabulary.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Words a worker remembers before it starts afresh.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 500_000
 
 
 class WordEncoder:
@@ -34,7 +34,7 @@ class WordEncoder:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, found)), "<u4")
 
 
-def text_groups(column: pa.Array, letters: int = 4_000_000) -> Iterator[list[str]]:
+def text_groups(column: pa.Array, letters: int = 2_000_000) -> Iterator[list[str]]:
     """A column's texts (null: empty) in lists of about ``letters`` characters at most."""
     group, size = [], 0
     for value in column:
