@@ -84,7 +84,9 @@ def _near_lines(docs: DataFrame, lines: DataFrame, edit_words: int) -> DataFrame
         .withColumn("lines", F.split("text", "\n")).select("doc", "body", "lines", F.explode("places").alias("pos"))
         .select(F.struct(*FIRST).alias("at"), F.col("lines")[F.col("pos")].alias("line")), "lines")
     variants = _variants(texts)
-    met = variants.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    # A repeated word gives one line equal keys; only keys of different lines go on.
+    line = F.xxhash64("at")
+    met = variants.groupBy("key").agg(F.min(line).alias("a"), F.max(line).alias("b")).where("a <> b").select("key")
     variants = materialize(variants.join(met, "key"))
     slots = variants.groupBy("key", "slot").agg(F.min("at").alias("earliest"), F.max("at").alias("latest"))
     keys = slots.groupBy("key").agg(F.min(F.when(F.col("slot") == 0, F.col("earliest"))).alias("whole"),
