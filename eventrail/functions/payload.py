@@ -230,7 +230,7 @@ def with_payload(df: DataFrame, value: str = "value", text_fields: dict[str, str
     is_binary = isinstance(df.schema[value].dataType, T.BinaryType)
     text = raw.cast("string")
     valid = is_utf8(raw) if is_binary else F.lit(True)
-    blank = raw.isNull() | (valid & text.rlike(r"^[ \t\n\r]*$"))
+    blank = raw.isNull() | (valid & text.rlike(r"\A[ \t\n\r]*\z"))
     staged = df.withColumns({"_pl_blank": blank, "_pl_valid": valid})
     candidate = ~F.col("_pl_blank") & F.col("_pl_valid")
     staged = staged.withColumn("_pl_wrapped", F.when(

@@ -46,8 +46,10 @@ def explode_permutations(df: DataFrame, col: str = "word", max_len: int = 8,
     if sum(math.factorial(n) for n in range(max_len + 1)) <= MAX_BROADCAST_PERMUTATIONS:
         table = F.broadcast(table)
     chars = code_points(F.col(col))
+    # A fixed count, which adaptive execution does not merge: few words make many rows.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     words = df.where(F.col(col).isNotNull()).withColumn("_pm_n", F.size(chars)).where(
-        F.col("_pm_n") <= max_len)
+        F.col("_pm_n") <= max_len).repartition(tasks)
     joined = words.join(table.withColumnRenamed("n", "_pm_n").withColumnRenamed("rank", rank),
                         "_pm_n")
     return joined.withColumn(out, pick_positions(code_points(F.col(col)), F.col("positions"), max_len)) \

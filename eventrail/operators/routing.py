@@ -27,9 +27,6 @@ from pyspark.sql import functions as F
 
 from eventrail.sources.topics import read_table
 
-# A rule set is evaluated in full for every record, so it must stay small.
-MAX_RULES = 512
-
 # Member names tested by the rules, in test order, with their decoded columns.
 TESTED_MEMBERS = (("applId", "appl_id"), ("subAppId", "sub_app_id"))
 
@@ -49,9 +46,7 @@ def rules_from_table(rules_df: DataFrame, rule_set: str) -> list[Rule]:
     """Load one rule set, ordered, from a routing rules table."""
     rows = (rules_df.where(F.col("rule_set") == rule_set)
             .select("rule_order", "route", "appl_id", "sub_app_id", "destination")
-            .distinct().limit(MAX_RULES + 1).collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
+            .distinct().collect())
     rows.sort(key=lambda r: r.rule_order)
     return [Rule(r.rule_order, r.route, r.appl_id, r.sub_app_id, r.destination) for r in rows]
 

@@ -153,7 +153,7 @@ def _version_ranges(records: DataFrame, interval_ms: int, width: int,
     versions = neighbour(t.select("part_no", "seq", "key", "value", "first_tick"),
                          ["part_no", "key"], ["seq"], chunk, ["first_tick"],
                          direction="next", prefix="next_")
-    versions = (versions.where(F.col("value").isNotNull()).join(F.broadcast(bounds), "part_no")
+    versions = (versions.where(F.col("value").isNotNull()).join(bounds, "part_no")
                 .withColumn("lo", F.greatest("first_tick", "lo_tick"))
                 .withColumn("hi", F.coalesce(F.col("next_first_tick") - 1, F.col("last_tick")))
                 .where(F.col("lo") <= F.col("hi")))
@@ -183,6 +183,9 @@ def snapshots(records: DataFrame, interval_ms: int, width: int = SEQ_CHUNK,
     last_b = F.floor((F.col("hi") - 1) / b).cast("long")
     versions_b = versions.select("part_no", "key", "value", "lo", "hi",
                                  F.explode(F.sequence(first_b, last_b)).alias("_b"))
+    # A fixed count, which adaptive execution does not merge: few versions make many rows.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    versions_b = versions_b.repartition(tasks, "part_no", "_b")
     base = F.col("_b") * b
     start = F.greatest(F.col("lo"), base + 1) - base
     end = F.least(F.col("hi"), base + b) - base

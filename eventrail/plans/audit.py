@@ -146,7 +146,7 @@ def key_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     keys = _key_records(spark, data_dir).where(F.col("key").isNotNull()).groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("records")).withColumn("key_text", decode_text("key")).withColumn(
-        "folded", F.lower(F.trim(F.col("key_text"))))
+        "folded", F.lower(F.regexp_replace("key_text", r"\A\s+|\s+\z", "")))
     groups = keys.groupBy("topic", "folded").agg(F.count(F.lit(1)).alias("spellings")).where(
         F.col("spellings") > 1)
     return keys.join(groups, ["topic", "folded"]).select(

@@ -49,7 +49,7 @@ def classify(spark: SparkSession, data_dir: str, raw: DataFrame, run_dir: str,
                                   "route", "destination", "reason", "field"])
     path = os.path.join(run_dir, "classified")
     rec.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(rec.schema).parquet(path)
 
 
 def publish(spark: SparkSession, classified: DataFrame, run_dir: str,
@@ -77,10 +77,10 @@ def publish(spark: SparkSession, classified: DataFrame, run_dir: str,
      .select(*R.RECORD_COLS, "ts", "key", F.col("compact").alias("value"), "route", "destination")
      .write.mode("overwrite").parquet(os.path.join(quarantine, "oversize")))
     routed = os.path.join(run_dir, "routed")
-    write_routed(classified.where(F.col("outcome") == "routed").select(
-        *R.RECORD_COLS, "ts", "key", F.col("compact").alias("value"), "route", "destination"),
-        routed, mode="overwrite")
-    return read_routed(spark, routed).select(*PUBLISHED)
+    rows = classified.where(F.col("outcome") == "routed").select(
+        *R.RECORD_COLS, "ts", "key", F.col("compact").alias("value"), "route", "destination")
+    write_routed(rows, routed, mode="overwrite")
+    return read_routed(spark, routed, rows.schema).select(*PUBLISHED)
 
 
 def run_router(spark: SparkSession, data_dir: str, raw: DataFrame | None = None,
@@ -119,7 +119,7 @@ def write_routed_by_destination(spark: SparkSession, data_dir: str) -> DataFrame
     out = new_run_dir(spark, "routed-topics")
     rows = R.banner_router_rows(spark, data_dir).select("destination", "key", "value")
     write_routed(rows, out)
-    return read_routed(spark, out).select("destination", "key", "value")
+    return read_routed(spark, out, rows.schema).select("destination", "key", "value")
 
 
 def hourly_counts(df: DataFrame) -> DataFrame:

@@ -38,24 +38,9 @@ RECORD_COLS = ["topic", "part_no", "seq"]
 # ----------------------------------------------------------------- pipeline
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input read as fewer splits than the cluster has cores.
-
-    Decoding is CPU-bound; a small table landed as a few large row groups
-    would otherwise decode on a few cores.  Large inputs already have many
-    more splits than cores and are left alone (no shuffle).
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def decode(raw: DataFrame) -> DataFrame:
     """Add key_text and the decoded payload columns to raw envelope rows."""
-    return with_payload(spread(raw)).withColumn("key_text", decode_text("key"))
+    return with_payload(raw).withColumn("key_text", decode_text("key"))
 
 
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,44 +157,32 @@ def route_destination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("route", "destination", F.coalesce("records", F.lit(0)).cast("long").alias("records")))
 
 
-def _rules_frame(spark: SparkSession, rules: list[Rule], rule_set: str | None = None) -> DataFrame:
-    schema = "rule_set string, rule_order int, route string, destination string"
-    return spark.createDataFrame(
-        [(rule_set, r.order, r.route, r.destination) for r in rules], schema).drop(
-        *([] if rule_set else ["rule_set"]))
+def _rules_frame(spark: SparkSession, rules: list[Rule]) -> DataFrame:
+    return spark.createDataFrame([(r.order, r.route, r.destination) for r in rules],
+                                 "rule_order int, route string, destination string")
 
 
 def route_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per rule of each rule set: records satisfying it alone, and records it takes."""
-    table = read_table(spark, data_dir, "routing_rules")
-    sets = [r.rule_set for r in table.select("rule_set").distinct().limit(64).collect()]
-    by_set = {s: rules_from_table(table, s) for s in sorted(sets)}
-    rows = decode(read_router_input(spark, data_dir))
-    sets_col = []
-    for s, rules in by_set.items():
-        verdict = route_expr(rules, None)
-        sets_col.append(F.struct(
-            F.lit(s).alias("rule_set"),
-            F.when(verdict["status"] == "routed", verdict["rule_order"]).alias("taken_order"),
-            F.array(*[F.struct(F.lit(r.order).cast("int").alias("rule_order"),
-                               rule_holds(r, F.col("appl_id"), F.col("sub_app_id")).alias("holds"))
-                      for r in rules]).alias("tests")))
-    evaluated = rows.select(*RECORD_COLS, F.col("parse_status"), F.array(*sets_col).alias("sets"))
-    rec = distinct_records(evaluated, ["parse_status", "sets"])
-    flat = (rec.select(F.col("parse_status"), F.explode("sets").alias("s"))
-            .select("parse_status", F.col("s.rule_set").alias("rule_set"),
-                    F.col("s.taken_order").alias("taken_order"), F.explode("s.tests").alias("t"))
-            .select("rule_set", F.col("t.rule_order").alias("rule_order"),
-                    (F.col("parse_status") == "ok") & F.coalesce(F.col("t.holds"), F.lit(False)),
-                    F.col("taken_order") == F.col("t.rule_order")))
-    flat = flat.toDF("rule_set", "rule_order", "sat", "took")
-    counts = flat.groupBy("rule_set", "rule_order").agg(
-        F.count_if("sat").alias("satisfied"), F.count_if(F.coalesce("took", F.lit(False))).alias("taken"))
-    frames = [_rules_frame(spark, rules, s) for s, rules in by_set.items()]
-    all_rules = frames[0]
-    for f in frames[1:]:
-        all_rules = all_rules.unionByName(f)
-    return (all_rules.join(counts, ["rule_set", "rule_order"], "left")
+    """Per rule of each rule set: records satisfying it alone, and records it takes.
+
+    Records are first counted by their two routing fields; those counts are
+    joined with the rules as a table, however many sets it holds.  A rule that
+    needs an absent subAppId ends the evaluation without taking the record.
+    """
+    rules = read_table(spark, data_dir, "routing_rules").select(
+        "rule_set", F.col("rule_order").cast("int").alias("rule_order"), "route",
+        F.lower("appl_id").alias("wants_appl"), F.lower("sub_app_id").alias("wants_sub")).distinct()
+    rows = decode(read_router_input(spark, data_dir)).where(F.col("parse_status") == "ok")
+    rec = distinct_records(rows.select(*RECORD_COLS, F.lower("appl_id").alias("appl"),
+                                       F.lower("sub_app_id").alias("sub")), ["appl", "sub"])
+    fields = rec.groupBy("appl", "sub").agg(F.count(F.lit(1)).alias("n"))
+    hit = F.col("wants_sub").isNull() | F.coalesce(F.col("sub") == F.col("wants_sub"), F.lit(False))
+    reached = (fields.join(rules, F.col("appl") == F.col("wants_appl")).withColumn("hit", hit)
+               .where(F.col("hit") | F.col("sub").isNull()))
+    first = F.min("rule_order").over(Window.partitionBy("rule_set", "appl", "sub"))
+    counts = reached.withColumn("first", first).where("hit").groupBy("rule_set", "rule_order").agg(
+        F.sum("n").alias("satisfied"), F.sum(F.when(F.col("rule_order") == F.col("first"), F.col("n"))).alias("taken"))
+    return (rules.select("rule_set", "rule_order", "route").join(counts, ["rule_set", "rule_order"], "left")
             .select("rule_set", "rule_order", "route",
                     F.coalesce("satisfied", F.lit(0)).cast("long").alias("satisfied"),
                     F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
@@ -372,25 +345,17 @@ def appl_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
         "appl_id", F.lower("appl_id").alias("folded"), "records")
 
 
-def approx_distinct_keys_per_destination(spark: SparkSession, data_dir: str,
-                                         rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Per destination: routed records and an estimate of its distinct customer keys.
+def approx_distinct_keys_per_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per destination: routed records and its distinct customer keys.
 
-    The estimate is a HyperLogLog++ sketch (relative error ``rsd``).  Where the
-    estimate is small the count is made exact from that destination's few keys,
-    since sketches are not exact at tiny cardinalities.
+    De-duplicating the records costs the shuffle already, so the keys are then
+    counted exactly.
     """
-    rec = materialize(distinct_records(
+    rec = distinct_records(
         routed_rows(spark, data_dir, BANNER).where(F.col("status") == "routed")
-        .select(*RECORD_COLS, "destination", "key"), ["destination", "key"]))
-    est = rec.groupBy("destination").agg(
-        F.count(F.lit(1)).alias("records"), F.approx_count_distinct("key", rsd).alias("approx"))
-    small = est.where(F.col("approx") < exact_below).select("destination")
-    exact = (rec.join(small, "destination", "left_semi").groupBy("destination")
-             .agg(F.count_distinct("key").alias("exact")))
-    return (est.join(exact, "destination", "left")
-            .select("destination", "records",
-                    F.coalesce("exact", "approx").cast("long").alias("approx_keys")))
+        .select(*RECORD_COLS, "destination", "key"), ["destination", "key"])
+    per_key = rec.groupBy("destination", "key").agg(F.count(F.lit(1)).alias("n"))
+    return per_key.groupBy("destination").agg(F.sum("n").alias("records"), F.count("key").alias("approx_keys"))
 
 
 def dedupe_by_event_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -38,9 +39,12 @@ def write_routed(df: DataFrame, path: str, column: str = "destination", mode: st
     return path
 
 
-def read_routed(spark: SparkSession, path: str, column: str = "destination") -> DataFrame:
-    """All destination topics of a routed write, with the destination column."""
-    return (spark.read.option("basePath", path).parquet(path)
+def read_routed(spark: SparkSession, path: str, schema: StructType, column: str = "destination") -> DataFrame:
+    """All destination topics of a routed write, with the destination column.
+
+    ``schema`` is that of the rows written, so a write without rows reads as empty.
+    """
+    return (spark.read.schema(schema).option("basePath", path).parquet(path)
             .withColumn(column, F.col(column).cast("string")))
 
 
