@@ -1,10 +1,7 @@
 """Permutations of the characters of a string, as Spark column expressions.
 
-Characters are Unicode code points.  The r-th arrangement of positions
-0..n-1 in lexicographic order is decoded from r in the factorial number
-system: digit i is ``floor(r / (n-1-i)!) mod (n-i)`` and picks that element of
-the positions not yet used.  Everything is a built-in higher-order function,
-so no Python runs per row.
+Characters are Unicode code points.  Everything is a built-in higher-order
+function, so no Python runs per row.
 """
 
 from __future__ import annotations
@@ -12,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest n whose n! fits in a 64-bit integer.
-MAX_FACTORIAL_N = 20
-
 
 def code_points(word: Column) -> Column:
     """The code points of a string as an array of one-character strings."""
@@ -38,40 +32,6 @@ def distinct_permutation_count(word: Column) -> Column:
     return (F.factorial(F.size(chars)) / denom).cast("long")
 
 
-def permutation_at(chars: Column, rank: Column) -> Column:
-    """The arrangement of ``chars`` with lexicographic rank ``rank`` (0-based)."""
-    n = F.size(chars)
-    init = F.struct(chars.alias("rest"), F.lit("").alias("out"))
-
-    def step(acc, i):
-        digit = (F.floor(rank / F.factorial(n - 1 - i)) % (n - i)).cast("int")
-        return F.struct(
-            F.filter(acc["rest"], lambda _, j: j != digit).alias("rest"),
-            F.concat(acc["out"], F.element_at(acc["rest"], digit + 1)).alias("out"))
-
-    return F.aggregate(F.sequence(F.lit(0), n - 1), init, step, lambda acc: acc["out"])
-
-
-def lehmer_positions(n: Column, rank: Column) -> Column:
-    """Positions 0..n-1 in the arrangement of lexicographic rank ``rank``."""
-    init = F.struct(F.sequence(F.lit(0), n - 1).alias("rest"),
-                    F.array().cast("array<int>").alias("out"))
-
-    def step(acc, i):
-        digit = (F.floor(rank / F.factorial(n - 1 - i)) % (n - i)).cast("int")
-        return F.struct(
-            F.filter(acc["rest"], lambda _, j: j != digit).alias("rest"),
-            F.concat(acc["out"], F.array(F.element_at(acc["rest"], digit + 1))).alias("out"))
-
-    return F.aggregate(F.sequence(F.lit(0), n - 1), init, step, lambda acc: acc["out"])
-
-
-def pick_positions(chars: Column, positions: Column, max_len: int) -> Column:
-    """Join ``chars`` taken at ``positions`` (at most ``max_len`` of them) into a string."""
-    return F.concat_ws("", *[F.try_element_at(chars, F.try_element_at(positions, F.lit(i)) + 1)
-                             for i in range(1, max_len + 1)])
-
-
 def signature(word: Column) -> Column:
     """The word's code points sorted by code point value and joined.
 

@@ -2,34 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventrail.functions.permutations import code_points, lehmer_positions, pick_positions
-
-
-# Broadcast the table of position permutations only while it is provably
-# small: sum of n! for n <= max_len rows (46,234 for max_len 8).
-MAX_BROADCAST_PERMUTATIONS = 500_000
-
-
-def position_permutations(spark: SparkSession, max_len: int) -> DataFrame:
-    """Every arrangement of positions 0..n-1, for n = 0..max_len, with its rank.
-
-    Built with Spark from the rule alone; rows number sum of n! for n <= max_len.
-    """
-    parts = []
-    for n in range(max_len + 1):
-        parts.append(spark.range(math.factorial(n)).select(
-            F.lit(n).alias("n"), F.col("id").alias("rank"),
-            (F.array().cast("array<int>") if n == 0 else
-             lehmer_positions(F.lit(n), F.col("id"))).alias("positions")))
-    table = parts[0]
-    for p in parts[1:]:
-        table = table.unionByName(p)
-    return table
+from eventrail.functions.permutations import code_points
 
 
 def explode_permutations(df: DataFrame, col: str = "word", max_len: int = 8,
@@ -38,22 +14,26 @@ def explode_permutations(df: DataFrame, col: str = "word", max_len: int = 8,
 
     Values longer than ``max_len`` code points (and NULLs) yield no rows; use
     ``too_long`` to set them aside.  The empty string yields one empty row.
-    Each value is joined by its length to the arrangements of positions of
-    that length (a small table, broadcast when provably small), and the
-    characters are picked with plain array lookups in generated code.
+    Each of ``max_len`` steps explodes every row into one per choice of the next
+    character, so rows stream through one stage; the first choices are dealt out
+    over all tasks.  ``rank`` is the lexicographic rank by position.
     """
-    table = position_permutations(df.sparkSession, max_len)
-    if sum(math.factorial(n) for n in range(max_len + 1)) <= MAX_BROADCAST_PERMUTATIONS:
-        table = F.broadcast(table)
     chars = code_points(F.col(col))
+    rows = df.where(F.col(col).isNotNull() & (F.size(chars) <= max_len)).withColumns(
+        {"_pm_rest": chars, rank: F.lit(0).cast("long"), out: F.lit("")})
     # A fixed count, which adaptive execution does not merge: few words make many rows.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = df.where(F.col(col).isNotNull()).withColumn("_pm_n", F.size(chars)).where(
-        F.col("_pm_n") <= max_len).repartition(tasks)
-    joined = words.join(table.withColumnRenamed("n", "_pm_n").withColumnRenamed("rank", rank),
-                        "_pm_n")
-    return joined.withColumn(out, pick_positions(code_points(F.col(col)), F.col("positions"), max_len)) \
-        .drop("_pm_n", "positions")
+    rest, i = F.col("_pm_rest"), F.col("_pm_i")
+    for placed in range(max_len):
+        if placed == min(2, max_len - 1):
+            rows = rows.repartition(tasks)
+        # A finished word has nothing left to place: its position is NULL and it stays as it is.
+        rows = rows.select("*", F.posexplode_outer(rest).alias("_pm_i", "_pm_char")).withColumns({
+            rank: F.coalesce(F.col(rank) * F.size(rest) + i, F.col(rank)),
+            out: F.concat(F.col(out), F.coalesce("_pm_char", F.lit(""))),
+            "_pm_rest": F.coalesce(F.concat(F.slice(rest, F.lit(1), i), F.slice(rest, i + 2, F.size(rest))), rest),
+        }).drop("_pm_i", "_pm_char")
+    return rows.drop("_pm_rest")
 
 
 def too_long(df: DataFrame, col: str = "word", max_len: int = 8) -> DataFrame:

@@ -73,13 +73,15 @@ def test_distinct_numbers(spark, odd):
     assert got_l == {(r.list_name, r.n) for r in rows}
 
 
-def test_permutation_at_rank(spark):
+def test_permutation_ranks_and_tasks(spark):
     from pyspark.sql import functions as F
 
-    from eventrail.functions.permutations import code_points, permutation_at
-
-    # A made-up word; ranks follow itertools order.
-    df = spark.range(24).select(F.col("id").alias("rank")).withColumn("w", F.lit("abcd"))
-    got = [r.p for r in df.select(permutation_at(code_points(F.col("w")), F.col("rank")).alias("p"))
-           .orderBy("rank").collect()]
-    assert got == ["".join(p) for p in itertools.permutations("abcd")]
+    # Made-up words; ranks follow itertools order, whatever the longest length allowed.
+    df = spark.createDataFrame([("abcd",), ("ab",)], "word string")
+    for max_len in (4, 8, 12):
+        got = {(r.word, r.rank): r.permutation for r in explode_permutations(df, max_len=max_len).collect()}
+        assert got == {(w, i): "".join(p) for w in ("abcd", "ab") for i, p in enumerate(itertools.permutations(w))}
+    one = spark.createDataFrame([("abcdefgh",)], "word string")
+    tasks = explode_permutations(one).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == math.factorial(8)
+    assert max(r["count"] for r in tasks) <= math.factorial(8) / 4
