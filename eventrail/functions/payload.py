@@ -21,8 +21,8 @@ Almost every payload is decided in the JVM with Spark's strict Variant parser.
 Wrapping the text as ``[v]`` and as ``{"k":v}`` and requiring both to parse
 proves that nothing but white space follows the first value, because no
 trailing text is a valid continuation of both an array and an object.  Only
-payloads failing that test (repeated member names, trailing text, or real
-corruption - a few percent) reach a small Arrow-batched Python helper built on
+payloads failing that test (repeated member names, trailing text, real
+corruption, or a routing field that is a number beyond 38 digits) reach a small Arrow-batched Python helper built on
 the standard library's strict JSON scanner; all other rows pass it a NULL.
 """
 
@@ -57,9 +57,9 @@ def compact_json_text(c: Column) -> Column:
     return F.regexp_replace(c, _JAVA_COMPACT, "$1")
 
 
-def root_type_of(compact: Column) -> Column:
-    """Kind of a valid JSON value, from the first character of its compact text."""
-    first = F.substring(compact, 1, 1)
+def root_type_of(text: Column) -> Column:
+    """Kind of a valid JSON value, from its first character after white space."""
+    first = F.substring(F.ltrim(text, F.lit(JSON_WS)), 1, 1)
     return (F.when(first == "{", "object").when(first == "[", "array")
             .when(first == '"', "string").when(first.isin("t", "f"), "boolean")
             .when(first == "n", "null").otherwise("number"))
@@ -80,6 +80,11 @@ def _member_text(parsed: Column, name: str) -> Column:
             .otherwise(F.variant_get(v, "$", "string")))
 
 
+def _is_double(parsed: Column, name: str) -> Column:
+    """Whether the member is a number too long for a decimal, whose digits only its text holds."""
+    return F.coalesce(F.schema_of_variant(F.variant_get(parsed, _path(name), "variant")) == "DOUBLE", F.lit(False))
+
+
 def _member_string(parsed: Column, name: str) -> Column:
     """Top-level member ``name`` when it is a JSON string, else NULL."""
     v = F.variant_get(parsed, _path(name), "variant")
@@ -235,15 +240,17 @@ def with_payload(df: DataFrame, value: str = "value", text_fields: dict[str, str
     candidate = ~F.col("_pl_blank") & F.col("_pl_valid")
     staged = staged.withColumn("_pl_wrapped", F.when(
         candidate, F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))))
-    staged = staged.withColumn("_pl_whole", F.coalesce(
-        F.col("_pl_wrapped").isNotNull()
-        & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull(), F.lit(False)))
+    whole = (F.col("_pl_wrapped").isNotNull()
+             & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull())
+    for name in text_fields:
+        whole = whole & ~_is_double(F.col("_pl_wrapped"), name)
+    staged = staged.withColumn("_pl_whole", F.coalesce(whole, F.lit(False)))
     staged = staged.withColumn("_pl_compact", F.when(F.col("_pl_whole"), compact_json_text(text)))
     wrapped, compact = F.col("_pl_wrapped"), F.col("_pl_compact")
     # The JVM results are materialised below the Python helper, so filters on
     # decoded columns read them instead of recomputing them.
     staged = staged.withColumn("_pl_jvm", F.when(F.col("_pl_whole"), F.struct(
-        root_type_of(compact).alias("root_type"),
+        root_type_of(text).alias("root_type"),
         *[_member_text(wrapped, n).alias(c) for n, c in text_fields.items()],
         *[_member_string(wrapped, n).alias(c) for n, c in string_fields.items()],
     )))

@@ -62,6 +62,15 @@ def outcome_col(max_bytes: int | None) -> Column:
     return F.when((st == "routed") & (size_bytes() > max_bytes), F.lit("oversize")).otherwise(st)
 
 
+def check_invalid(rows: DataFrame, on_invalid: str) -> None:
+    """With ``on_invalid="fail"``, raise at the first invalid record by (ts, topic, seq)."""
+    if on_invalid not in ("quarantine", "fail"):
+        raise ValueError("on_invalid must be 'quarantine' or 'fail'")
+    if on_invalid == "fail":
+        for r in rows.where(F.col("outcome") == "invalid").orderBy("ts", "topic", "seq").limit(1).collect():
+            raise RuntimeError(f"invalid record {r.topic}/{r.part_no}/{r.seq} ({r.reason}); nothing was published")
+
+
 def corrupt_ranks(rows: DataFrame) -> DataFrame:
     """Distinct corrupt records with their 1-based position per part_no by (ts, topic, seq)."""
     return error_budget_ranks(rows)
@@ -233,14 +242,20 @@ def fail_on_invalid_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oversize_gate(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES) -> DataFrame:
-    """Routed records with their published size and whether they exceed the gate."""
+    """Routed records with their published size and whether they exceed the gate.
+
+    The records set aside keep their key and value, so they can be published later.
+    """
     rows = routed_rows(spark, data_dir, BANNER).where(F.col("status") == "routed")
-    rows = rows.select(*RECORD_COLS, "destination", size_bytes().alias("size_bytes"))
-    rec = distinct_records(rows, ["destination", "size_bytes"]).withColumn(
-        "oversize", F.col("size_bytes") > max_bytes)
+    over = F.col("size_bytes") > max_bytes
+    rows = rows.withColumn("size_bytes", size_bytes()).select(
+        *RECORD_COLS, "destination", "size_bytes", over.alias("oversize"),
+        F.when(over, F.col("key_text")).alias("key"), F.when(over, F.col("compact")).alias("value"))
+    rec = distinct_records(rows, ["destination", "size_bytes", "oversize", "key", "value"])
     side = new_run_dir(spark, "oversize")
-    write_table(rec.where("oversize"), f"{side}/oversize")
-    return write_table(rec, f"{side}/gated")
+    gated = write_table(rec, f"{side}/gated")
+    write_table(gated.where("oversize"), f"{side}/oversize")
+    return gated.drop("key", "value")
 
 
 def record_outcome_ledger(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES) -> DataFrame:

@@ -113,6 +113,46 @@ def test_keyed_processor_on_a_stream(spark, changelog, tmp_path):
     assert got == {(r.seq, r.miss, r.version) for r in batch}
 
 
+def test_keyed_processor_closes_on_a_stream(spark, tmp_path):
+    from eventrail.operators.keyed import KeyedProcessor
+    from eventrail.streaming.keyed import process_keyed_stream
+
+    class Summer(KeyedProcessor):
+        def init(self, key, store):
+            store["sum"] = 0
+
+        def process(self, key, record, store):
+            store["sum"] += record["n"]
+            return ()
+
+        def close(self, key, store):
+            yield (key[0], store["sum"])
+
+    # Made-up readings; a zero ends its key, and key "b" has not ended yet.
+    src = str(tmp_path / "src")
+    spark.createDataFrame([("a", 1, 5), ("a", 2, 7), ("a", 3, 0), ("a", 4, 2), ("a", 5, 0), ("b", 1, 9)],
+                          "k string, seq long, n long").write.parquet(src)
+    stream = spark.readStream.schema("k string, seq long, n long").parquet(src)
+    q = process_keyed_stream(stream, Summer, ["k"], ["seq"], "k string, total long", str(tmp_path / "sink"),
+                             str(tmp_path / "ck"), ends=lambda r: r["n"] == 0)
+    q.awaitTermination()
+    assert sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "sink")).collect()) == [("a", 2), ("a", 12)]
+
+
+def test_null_keys_are_set_aside_on_a_stream(spark, changelog, tmp_path):
+    from eventrail.streaming import state as SS
+
+    src, sink = str(tmp_path / "src"), str(tmp_path / "sink")
+    # Made-up records without a key, each delivered twice.
+    extra = changelog.limit(2).withColumn("key", F.lit(None).cast("string")).withColumn("seq", F.col("seq") + 1000)
+    changelog.unionByName(extra).unionByName(extra).select(*TEXT_ENVELOPE.fieldNames()).write.parquet(src)
+    q = SS.start_null_keys(read_topics_stream(spark, src, None, TEXT_ENVELOPE), sink, str(tmp_path / "ck"))
+    q.awaitTermination()
+    want = {(r.part_no, r.seq) for r in spark.read.parquet(src).where("key IS NULL").collect()}
+    got = [(r.part_no, r.seq) for r in spark.read.parquet(sink).collect()]
+    assert want and sorted(got) == sorted(want)
+
+
 def test_stream_budget_fails_before_publishing(spark, tmp_path):
     from eventrail.operators.routing import Rule
     from eventrail.sources.topics import RAW_ENVELOPE
