@@ -10,6 +10,7 @@ budget breach fails the run before anything is published.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from eventrail.operators.records import distinct_records
 from eventrail.operators.routing import branches
 from eventrail.plans import router as R
 from eventrail.session import new_run_dir
-from eventrail.sources.positions import committed_positions, from_positions, next_positions
-from eventrail.sources.sinks import read_routed, write_routed
+from eventrail.sources.positions import (committed_positions, consumer_dir, from_positions, store_commits,
+                                         with_stored_commits)
+from eventrail.sources.sinks import read_routed, write_routed, write_table
 from eventrail.sources.topics import read_router_input, read_table
 
 ROUTER_APP = "banner-router"
@@ -53,12 +55,14 @@ def classify(spark: SparkSession, data_dir: str, raw: DataFrame, run_dir: str,
 
 
 def publish(spark: SparkSession, classified: DataFrame, run_dir: str,
-            limit: int = R.ROUTER_CORRUPT_LIMIT) -> DataFrame:
+            limit: int = R.ROUTER_CORRUPT_LIMIT, on_invalid: str = "quarantine") -> DataFrame:
     """Write routed records to their destinations and the rest to quarantine.
 
     Fails before writing when a part_no holds more than ``limit`` corrupt
-    records.  Returns the published records read back.
+    records or, with ``on_invalid="fail"``, when any record is invalid.
+    Returns the published records read back.
     """
+    R.check_invalid(classified, on_invalid)
     corrupt = classified.where(F.col("outcome") == "corrupt")
     ranked = R.corrupt_ranks(corrupt.withColumn("parse_status", F.lit("corrupt")))
     breach = ranked.where(F.col("budget_rank") == limit + 1).orderBy("part_no").limit(1).collect()
@@ -85,16 +89,16 @@ def publish(spark: SparkSession, classified: DataFrame, run_dir: str,
 
 def run_router(spark: SparkSession, data_dir: str, raw: DataFrame | None = None,
                run_dir: str | None = None, limit: int = R.ROUTER_CORRUPT_LIMIT,
-               max_bytes: int = R.MAX_BYTES) -> DataFrame:
+               max_bytes: int = R.MAX_BYTES, on_invalid: str = "quarantine") -> DataFrame:
     run_dir = run_dir or new_run_dir(spark, "banner-router")
     raw = raw if raw is not None else read_router_input(spark, data_dir)
     classified = classify(spark, data_dir, raw, run_dir, max_bytes)
-    return publish(spark, classified, run_dir, limit)
+    return publish(spark, classified, run_dir, limit, on_invalid)
 
 
-def banner_router_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def banner_router_batch(spark: SparkSession, data_dir: str, on_invalid: str = "quarantine") -> DataFrame:
     """The banner router over both topics: published routed records, read back."""
-    return run_router(spark, data_dir)
+    return run_router(spark, data_dir, on_invalid=on_invalid)
 
 
 def banner_router_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,24 +106,21 @@ def banner_router_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only records at or after each partition's latest commit take part (the
     budget counts only them).  New positions, last processed offset plus one,
-    are written to the run folder's commit table.
+    go to the router's own commit table, from which the next run resumes.
     """
     run_dir = new_run_dir(spark, "banner-router-resume")
-    pos = committed_positions(read_table(spark, data_dir, "consumer_commits"), ROUTER_APP)
-    raw = from_positions(read_router_input(spark, data_dir), pos)
-    out = run_router(spark, data_dir, raw=raw, run_dir=run_dir)
-    classified = spark.read.parquet(os.path.join(run_dir, "classified"))
-    next_positions(classified, ROUTER_APP).write.mode("append").parquet(
-        os.path.join(run_dir, "commits"))
+    store = consumer_dir(spark, ROUTER_APP, data_dir)
+    commits = with_stored_commits(read_table(spark, data_dir, "consumer_commits"), store)
+    raw = from_positions(read_router_input(spark, data_dir), committed_positions(commits, ROUTER_APP))
+    classified = classify(spark, data_dir, raw, run_dir)
+    out = publish(spark, classified, run_dir)
+    store_commits(classified, ROUTER_APP, store)
     return out
 
 
 def write_routed_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every routed record written to its destination topic in one pass, read back."""
-    out = new_run_dir(spark, "routed-topics")
-    rows = R.banner_router_rows(spark, data_dir).select("destination", "key", "value")
-    write_routed(rows, out)
-    return read_routed(spark, out, rows.schema).select("destination", "key", "value")
+    return run_router(spark, data_dir).select("destination", "key", "value")
 
 
 def hourly_counts(df: DataFrame) -> DataFrame:
@@ -141,7 +142,7 @@ def branch_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     holds.
     """
     out = new_run_dir(spark, "branches")
-    routed = R.banner_router_rows(spark, data_dir).persist()
+    routed = run_router(spark, data_dir)
     fns = {"mx-od": hourly_counts, "mx-ea": hourly_counts,
            "mx-bodega-ea": key_value, "mx-bodega-od": key_value}
     summaries = []
@@ -151,7 +152,6 @@ def branch_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         back = spark.read.parquet(path)
         summaries.append(back.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("route"), "rows"))
-    routed.unpersist()
     result = summaries[0]
     for s in summaries[1:]:
         result = result.unionByName(s)
@@ -162,25 +162,26 @@ def incremental_new_records(spark: SparkSession, data_dir: str, app_id: str = AU
                             topic: str = "shop_web") -> DataFrame:
     """A named consumer's records not yet handled, written, then committed.
 
-    Returns the records handled by this run.  The commit table of the run
-    folder then holds the new positions, so a rerun over the same input
-    (``consume_new_records`` with both commit tables) returns no rows.
+    Returns the records handled by this run.  The consumer's own commit table
+    then holds the new positions, so a rerun over the same input returns no rows.
     """
-    run_dir = new_run_dir(spark, "incremental")
-    commits = read_table(spark, data_dir, "consumer_commits")
-    return consume_new_records(spark, read_router_input(spark, data_dir), commits, app_id, topic,
-                               run_dir)
+    return consume_new_records(spark, read_router_input(spark, data_dir),
+                               read_table(spark, data_dir, "consumer_commits"), app_id, topic,
+                               consumer_dir(spark, app_id, data_dir))
 
 
 def consume_new_records(spark: SparkSession, records: DataFrame, commits: DataFrame, app_id: str,
-                        topic: str, run_dir: str) -> DataFrame:
-    pos = committed_positions(commits, app_id, topic)
+                        topic: str, store: str) -> DataFrame:
+    """Write the records after the consumer's latest commits, then commit.
+
+    ``store`` is the consumer's folder, the same for all its runs; ``commits``
+    holds positions committed elsewhere.
+    """
+    pos = committed_positions(with_stored_commits(commits, store), app_id, topic)
     new = distinct_records(from_positions(records.where(F.col("topic") == topic), pos),
                            ["ts", "key", "value"]).select("topic", "part_no", "seq", "ts", "key", "value")
-    out = os.path.join(run_dir, "records")
-    new.write.mode("append").parquet(out)
-    handled = spark.read.parquet(out)
-    next_positions(handled, app_id).write.mode("append").parquet(os.path.join(run_dir, "commits"))
+    handled = write_table(new, os.path.join(store, "records", uuid.uuid4().hex))
+    store_commits(handled, app_id, store)
     return handled
 
 

@@ -7,9 +7,8 @@ Spark's output committer; streaming writes use the file sink, whose commit log
 (``_spark_metadata``) hides files of unfinished micro-batches and makes each
 batch visible whole or not at all.
 
-For a Kafka cluster the same DataFrames go to ``format("kafka")`` with a
-``topic`` column (``write_routed``) or a fixed ``topic`` option
-(``write_topic``); the connector is not bundled here.
+For a Kafka cluster the same rows go through ``kafka_records`` to
+``format("kafka")``; the connector is not bundled here.
 """
 
 from __future__ import annotations
@@ -21,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.streaming import StreamingQuery
 
+from eventrail.session import path_exists
+
 
 def write_topic(df: DataFrame, path: str, topic: str, mode: str = "append") -> str:
     """Write records to one fixed topic folder; returns the folder."""
@@ -48,6 +49,11 @@ def read_routed(spark: SparkSession, path: str, schema: StructType, column: str
             .withColumn(column, F.col(column).cast("string")))
 
 
+def kafka_records(df: DataFrame, column: str = "destination") -> DataFrame:
+    """Routed rows as the (topic, key, value) columns that Spark's Kafka sink writes."""
+    return df.select(F.col(column).alias("topic"), "key", "value")
+
+
 def write_stream_files(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                        partition_by: list[str] | None = None, query_name: str | None = None
                        ) -> StreamingQuery:
@@ -86,8 +92,6 @@ def run_incremental(stream: DataFrame, path: str, checkpoint: str,
 
 
 def _committed_rows(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path, "_spark_metadata")
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    if not path_exists(spark, os.path.join(path, "_spark_metadata")):
         return 0
     return spark.read.parquet(path).count()

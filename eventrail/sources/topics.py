@@ -83,6 +83,12 @@ def read_topics_stream(spark: SparkSession, path: str, topics: Iterable[str] | N
     return df
 
 
+def kafka_envelope(df: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source (batch or stream) under the envelope's column names."""
+    return df.select("topic", F.col("partition").alias("part_no"), F.col("offset").alias("seq"),
+                     F.col("timestamp").alias("ts"), "key", "value")
+
+
 def read_router_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both router input topics, every delivered row."""
     return read_topics(spark, table_path(data_dir, "inbound_records"), ROUTER_TOPICS)

@@ -218,6 +218,37 @@ def test_resume_equals_batch_after_positions(spark, sf001):
     assert Counter(tuple(r) for r in resumed) == Counter(tuple(r) for r in batch)
 
 
+def test_consumers_resume_where_the_last_run_stopped(spark, sf0001):
+    assert publish.incremental_new_records(spark, sf0001).count() > 0
+    again = publish.incremental_new_records(spark, sf0001)
+    assert again.count() == 0 and "value" in again.columns
+    assert publish.banner_router_resume(spark, sf0001).count() > 0
+    again = publish.banner_router_resume(spark, sf0001)
+    assert again.count() == 0 and again.columns == publish.PUBLISHED
+
+
+def test_fail_mode_publishes_nothing(spark, sf0001, tmp_path):
+    with pytest.raises(RuntimeError, match="nothing was published"):
+        publish.run_router(spark, sf0001, run_dir=str(tmp_path), on_invalid="fail")
+    assert not (tmp_path / "routed").exists() and not (tmp_path / "quarantine").exists()
+
+
+def test_kafka_columns(spark):
+    import datetime as dt
+
+    from eventrail.sources.sinks import kafka_records
+    from eventrail.sources.topics import RAW_ENVELOPE, kafka_envelope
+
+    # A made-up record with the columns of Spark's Kafka source.
+    source = spark.createDataFrame(
+        [(b"k", b"{}", "shop_web", 3, 7, dt.datetime(2025, 6, 2), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    rows = kafka_envelope(source)
+    assert [(f.name, f.dataType) for f in rows.schema] == [(f.name, f.dataType) for f in RAW_ENVELOPE]
+    sent = kafka_records(rows.selectExpr("*", "'out' AS destination"))
+    assert [tuple(r) for r in sent.collect()] == [("out", b"k", b"{}")]
+
+
 def test_document_word_counts(spark, sf001):
     regex = pytest.importorskip("regex")
     from eventrail.plans import processors
