@@ -43,3 +43,15 @@ def test_nothing_routed_publishes_no_rows(spark, sf0001):
 def test_permutations_come_from_many_tasks(spark, sf001):
     sizes = [r["count"] for r in codes.word_permutations(spark, sf001).groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) >= spark.sparkContext.defaultParallelism and max(sizes) < sum(sizes) / 2
+
+
+def test_long_integers_and_unicode_white_space(spark):
+    from eventrail.functions.payload import with_payload
+
+    # Made-up payloads: only JSON's own white space is blank, and long integers keep their digits.
+    digits = "1234567890" * 5
+    texts = [" \n\t", " ", " \u0085", " ", f'{{"applId": {digits}, "subAppId": 12}}', ' \n[1]']
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, value string")
+    got = [(r.parse_status, r.root_type, r.appl_id, r.sub_app_id) for r in with_payload(df).orderBy("id").collect()]
+    assert got == [("blank", None, None, None)] + [("corrupt", None, None, None)] * 3 + [
+        ("ok", "object", digits, "12"), ("ok", "array", None, None)]
