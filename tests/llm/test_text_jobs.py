@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from eventrail.llm import bpe, language, line_dedup, mixing, sharding, simhash, wavelet
 from eventrail.llm.components import connected_components
-from eventrail.llm.words import SPLIT
+from eventrail.llm.words import SPLIT, split_words
 from eventrail.session import new_run_dir
 
 
@@ -97,6 +98,17 @@ def test_anchors_find_every_near_pair(spark):
     assert found == {(a, b) for a in values for b in values if a < b and ((a ^ b) % (1 << 64)).bit_count() <= 4}
 
 
+def test_fast_split_equals_the_published_pattern():
+    characters = [chr(i) for i in range(0x11000) if not 0xD800 <= i < 0xE000]
+    pick = random.Random(1).choices
+    odd = [*" '\n\tst. 1²_\x1c\x85\xa0\u2003", *characters[0x300:0x370]]
+    texts = ["", "".join(characters), "".join(characters[:0xF000])]
+    for pool in (characters[:128], characters[:800], characters[:0xF000], characters):
+        texts += ["".join(pick(pool, k=2000) + pick(odd, k=2000) + [c for pair in zip(pick(pool, k=2000), pick(odd, k=2000))
+                                                                   for c in pair]) for _ in range(5)]
+    assert all(split_words(t) == SPLIT.findall(t) for t in texts)
+
+
 def test_tokens_equal_the_library_and_decode(spark, documents, tokenizers_dir):
     path = os.path.join(tokenizers_dir, bpe.RANK_FILE)
     library = tiktoken.Encoding("test", pat_str=SPLIT.pattern, mergeable_ranks=bpe.read_ranks(path), special_tokens={})
