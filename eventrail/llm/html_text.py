@@ -18,8 +18,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A subtree on this many different pages of a host is part of its template.
+from eventrail.session import materialize
+
+# A subtree is part of a host's template if it is on this many pages of different
+# text, and on this share of all the host's pages of different text.
 RECURRING_PAGES = 5
+RECURRING_SHARE = 0.1
+# Stands for the page itself among its subtrees, to count a host's pages.
+WHOLE_PAGE = 0
+# What two addresses of one page may differ in: scripts, styles and attributes.
+MARKUP = r"(?is)<(script|style)\b.*?</\1|<[^>]*>"
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>",
@@ -178,22 +186,24 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
-              recurring: int = RECURRING_PAGES, keep: list[str] | None = None) -> DataFrame:
+def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", recurring: int = RECURRING_PAGES,
+              keep: list[str] | None = None, share: float = RECURRING_SHARE) -> DataFrame:
     """Add ``main_text`` to every page; the columns in ``keep`` (default: all) pass through.
 
     Blocks are joined by two line breaks, white space inside them becomes one
     space, and ``<br>`` counts as white space.  A null page, or one without main
-    text, gives an empty text.  Copies of a page count once towards its host's
-    template, so copying a page does not turn its text into template.
+    text, gives an empty text.  Pages of a host with the same text count once towards
+    its template, whatever their URLs, so an article under many URLs stays; so does
+    one that recurs on less than ``share`` of the host's pages.
     """
-    key = F.xxhash64(F.lit(1), url_col, html_col)
+    html, host = F.col(html_col).cast("string"), host_of(F.col(url_col))
+    key = F.xxhash64(host, F.regexp_replace(html, MARKUP, "<"))
     kept = [c for c in keep or pages.columns if c.lower() != "main_text"]
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
 
     def hashes(batches):
         for batch in batches:
-            found = [Page(html.as_py()).template_candidates() for html in batch.column(2)]
+            found = [[WHOLE_PAGE, *Page(html.as_py()).template_candidates()] for html in batch.column(2)]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))],
                                   ["page", "host", "subtrees"])
 
@@ -204,11 +214,14 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
                      for html, template in zip(batch.column(last - 2), batch.column(last - 1))]
             yield pa.record_batch([*batch.columns[:-2], pa.array(texts, pa.string())], [*batch.schema.names[:-2], "main_text"])
 
-    html = F.col(html_col).cast("string")
-    seen = pages.select(key.alias("page"), host_of(F.col(url_col)).alias("host"), html.alias("html")).mapInArrow(
+    seen = pages.select(key.alias("page"), host.alias("host"), html.alias("html")).mapInArrow(
         hashes, "page long, host string, subtrees array<long>")
     subtrees = seen.select("page", "host", F.explode("subtrees").alias("subtree")).distinct()
-    common = subtrees.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= recurring)
+    # Used twice below, and small: few subtrees recur.
+    counts = materialize(subtrees.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= recurring))
+    hosts = counts.where(F.col("subtree") == WHOLE_PAGE).select("host", F.col("n").alias("pages"))
+    common = (counts.where(F.col("subtree") != WHOLE_PAGE).join(hosts, "host")
+              .where(F.col("n") >= F.col("pages") * share).select("host", "subtree"))
     template = (subtrees.join(common, ["host", "subtree"]).groupBy("page")
                 .agg(F.collect_list("subtree").alias("_template")))
     rows = pages.select(*[F.col(f"`{c}`") for c in kept], html.alias("_html"), key.alias("_page"))

@@ -84,3 +84,16 @@ def test_main_text_without_template(spark):
     assert found[7] == "Plain text 7, which is the longest by far here."
     assert (found[20], found[21], found[22]) == ("", "", "no markup")
     assert html_text.main_text(pages).count() == len(rows) and html_text.main_text(pages.limit(0)).count() == 0
+
+
+def test_articles_under_many_urls_stay(spark):
+    # Made-up articles of three equal sections; the first has six URLs with a tracking parameter.
+    article = lambda i: "<article>" + "".join(f"<section><p>Part {part} of story {i}.</p></section>" for part in "abc") + "</article>"
+    page = lambda i, url: f'<body><div>Site menu</div>{article(i)}<a href="{url}"></a></body>'
+    urls = [(0, f"https://site.example/0?from={n}") for n in range(6)] + [(i, f"https://site.example/{i}") for i in range(1, 70)]
+    rows = [(i, url, page(i, url)) for i, url in urls]
+    # Six pages that show the second article beside other text.
+    rows += [(1, f"https://site.example/1/{n}", page(1, "") + f"<p>Printed {n} times</p>") for n in range(6)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == len(rows)
+    assert all(r.main_text == "\n\n".join(f"Part {part} of story {r.page_id}." for part in "abc") for r in found)
