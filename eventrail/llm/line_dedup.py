@@ -3,9 +3,9 @@
 Two lines within one word edit of each other become equal when one word is left
 out: the same place of both (a word replaced), or a place of the longer one (a
 word added).  Every line with a possible partner emits all such variants as
-hashed keys; equal keys meet in an aggregation that keeps the earliest line, and
-the pair is verified word by word.  A line is removed if an earlier line equals
-it or is within the edit.
+hashed keys.  Those that meet another line's are hashed again in word order, and
+equal ones meet in an aggregation that keeps the earliest line.  A line is removed
+if an earlier line equals it or is within the edit.
 
 Emitting variants costs a key per word, so lines are first checked for a
 partner: an edit leaves either the first or the last half of a line as it was,
@@ -63,13 +63,10 @@ def _variants(texts: DataFrame) -> DataFrame:
         cut.select("at", F.col("slot") + 1, F.xxhash64(less("high", high), less("low", low))))
 
 
-def one_edit_apart(a: Column, b: Column) -> Column:
-    """Whether two texts differ by one replaced, added or missing word at most."""
-    x, y = F.split(a, " "), F.split(b, " ")
-    def shared(x: Column, y: Column) -> Column:
-        same = F.zip_with(x, y, lambda p, q: p.eqNullSafe(q))
-        return F.when(F.array_contains(same, False), F.array_position(same, F.lit(False)) - 1).otherwise(F.size(same))
-    return shared(x, y) + shared(F.reverse(x), F.reverse(y)) >= F.greatest(F.size(x), F.size(y)) - 1
+def _without(words: Column, slot: Column) -> Column:
+    """Hash of the words in order, without the one at ``slot`` (from 1; 0: of all)."""
+    before = F.slice(words, F.lit(1), F.greatest(slot - 1, F.lit(0)))
+    return F.xxhash64(F.concat(before, F.slice(words, slot + 1, F.size(words))))
 
 
 def _near_lines(docs: DataFrame, lines: DataFrame, edit_words: int) -> DataFrame:
@@ -87,16 +84,16 @@ def _near_lines(docs: DataFrame, lines: DataFrame, edit_words: int) -> DataFrame
     # A repeated word gives one line equal keys; only keys of different lines go on.
     line = F.xxhash64("at")
     met = variants.groupBy("key").agg(F.min(line).alias("a"), F.max(line).alias("b")).where("a <> b").select("key")
-    variants = materialize(variants.join(met, "key"))
-    slots = variants.groupBy("key", "slot").agg(F.min("at").alias("earliest"), F.max("at").alias("latest"))
-    keys = slots.groupBy("key").agg(F.min(F.when(F.col("slot") == 0, F.col("earliest"))).alias("whole"),
+    # Pair sums ignore the order of the pairs; with the hash in order, equal keys are equal variants.
+    same = ["key", "ordered"]
+    variants = materialize(variants.join(met, "key").join(texts, "at").select(
+        "at", "slot", "key", _without(F.split("line", " "), F.col("slot")).alias("ordered")))
+    slots = variants.groupBy(*same, "slot").agg(F.min("at").alias("earliest"), F.max("at").alias("latest"))
+    keys = slots.groupBy(*same).agg(F.min(F.when(F.col("slot") == 0, F.col("earliest"))).alias("whole"),
                                     F.min(F.when(F.col("slot") > 0, F.col("earliest"))).alias("cut"))
     earliest = F.when(F.col("slot") == 0, F.col("cut")).otherwise(F.least("earliest", "whole"))
-    found = slots.join(keys, "key").where(earliest < F.col("latest")).select("key", "slot", earliest.alias("before"))
-    pairs = variants.join(found, ["key", "slot"]).where("before < at").select("at", "before").distinct()
-    earlier = texts.select(F.col("at").alias("before"), F.col("line").alias("earlier"))
-    return (pairs.join(texts, "at").join(earlier, "before")
-            .where(one_edit_apart(F.col("line"), F.col("earlier"))).select("at.*").distinct())
+    found = slots.join(keys, same).where(earliest < F.col("latest")).select(*same, "slot", earliest.alias("before"))
+    return variants.join(found, [*same, "slot"]).where("before < at").select("at.*").distinct()
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

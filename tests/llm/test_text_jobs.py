@@ -171,3 +171,11 @@ def test_lines_repeat_within_one_word(spark):
     assert found == Counter([(3, "keep me", 1), (1, f"{line}\n\nshort one", 0), (1, f"{line}\n\nshort one", 0),
                              (2, "short two", 2), (4, "", 1), (5, "", 1), (6, None, 0), (7, "", 0),
                              (None, "first of all", 0), (8, "", 1), (9, "", 1)])
+
+
+def test_lines_of_the_same_word_pairs_keep_their_own_partners(spark):
+    # Made-up lines; the first two have equal word pairs in another order, and two words differ.
+    lines = ["we sell the red and the blue and the green shoes today", "we sell the blue and the red and the green shoes today",
+             "we sell the blue and the red and the green shoes tomorrow"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in line_dedup.dedup_lines(docs).collect()} == {0: 0, 1: 0, 2: 1}
