@@ -3,7 +3,8 @@
 Each task splits its whole texts into words and encodes every word it has not
 met before in one recursive query: rows of (word, position, token) are joined
 with the merge table, the leftmost pair of least rank in each word is contracted,
-and the query ends when no word has a pair left.  Decoding is an aggregation of
+and the query ends when no word has a pair left.  Only finished words leave the
+recursion, so it holds one step's rows at a time.  Decoding is an aggregation of
 token bytes in token order.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import duckdb
@@ -25,27 +26,27 @@ from pyspark.sql import functions as F
 from eventrail.llm.words import WordEncoder, text_groups
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# Words encoded by one recursive query.
+# Words encoded by one recursive query, and their bytes; a longer word has a query of its own.
 QUERY_WORDS = 20_000
+QUERY_BYTES = 500_000
 ORDER = 1 << 32
 
 CONTRACT = f"""
-WITH RECURSIVE tokens(step, word, pos, token) AS (
-  SELECT 0, word, pos, token FROM letters
+WITH RECURSIVE tokens(done, word, pos, token) AS (
+  SELECT false, word, pos, token FROM letters
   UNION ALL
   (WITH pairs AS (
      SELECT a.word, a.pos, merges.rank
      FROM tokens a JOIN tokens b ON b.word = a.word AND b.pos = a.pos + 1
-     JOIN merges ON merges.head = a.token AND merges.tail = b.token),
+     JOIN merges ON merges.head = a.token AND merges.tail = b.token
+     WHERE NOT a.done AND NOT b.done),
    chosen AS (SELECT word, min(rank::BIGINT * {ORDER} + pos) AS pick FROM pairs GROUP BY word)
-   SELECT step + 1, word,
+   SELECT pick IS NULL, word,
           CASE WHEN pos > pick % {ORDER} THEN pos - 1 ELSE pos END,
           CASE WHEN pos = pick % {ORDER} THEN (pick // {ORDER})::INT ELSE token END
-   FROM tokens JOIN chosen USING (word)
-   WHERE pos <> pick % {ORDER} + 1))
-SELECT word, list(token ORDER BY pos) AS ids
-FROM (SELECT *, max(step) OVER (PARTITION BY word) AS last FROM tokens)
-WHERE step = last GROUP BY word ORDER BY word
+   FROM tokens LEFT JOIN chosen USING (word)
+   WHERE NOT done AND (pick IS NULL OR pos <> pick % {ORDER} + 1)))
+SELECT word, list(token ORDER BY pos) AS ids FROM tokens WHERE done GROUP BY word ORDER BY word
 """
 
 
@@ -55,6 +56,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _blocks(words: list[tuple[str, bytes]]) -> Iterator[list[tuple[str, bytes]]]:
+    """The words in lists that one query can take."""
+    block, size = [], 0
+    for pair in words:
+        if block and (len(block) == QUERY_WORDS or size + len(pair[1]) > QUERY_BYTES):
+            yield block
+            block, size = [], 0
+        block.append(pair)
+        size += len(pair[1])
+    if block:
+        yield block
+
+
 class Encoder(WordEncoder):
     """Encodes and decodes by the ranks of one vocabulary; remembers words it has met."""
 
@@ -84,8 +98,7 @@ class Encoder(WordEncoder):
             else:
                 self.known[word] = np.uint32(whole).tobytes()
         fresh.sort(key=lambda pair: len(pair[1]))
-        for at in range(0, len(fresh), QUERY_WORDS):
-            block = fresh[at:at + QUERY_WORDS]
+        for block in _blocks(fresh):
             lengths = np.array([len(raw) for _, raw in block])
             starts = np.cumsum(lengths) - lengths
             self._register("letters", {

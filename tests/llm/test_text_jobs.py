@@ -119,6 +119,15 @@ def test_tokens_equal_the_library_and_decode(spark, documents, tokenizers_dir):
     assert all(bytes(r.decoded).decode() == (r.text or "") for r in found)
 
 
+def test_long_runs_without_a_break_are_encoded(tokenizers_dir):
+    # Made-up sequence data.
+    run = "".join(random.Random(1).choices("ACGT", k=6000))
+    ranks = bpe.read_ranks(os.path.join(tokenizers_dir, bpe.RANK_FILE))
+    library = tiktoken.Encoding("test", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
+    found = next(bpe.Encoder(ranks).encode_batch([f"{run} and more"]))
+    assert found.tolist() == library.encode_ordinary(f"{run} and more")
+
+
 def test_token_files_round_trip(spark, documents, tokenizers_dir):
     path = os.path.join(tokenizers_dir, wavelet.TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path)
