@@ -102,20 +102,23 @@ def fit(examples: list[tuple[np.ndarray, int]], epochs: int = EPOCHS, alpha: flo
     return np.append(used, 0), np.append(weights(used), base)
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", texts: int = SAMPLE_TEXTS,
-          size: int = SAMPLE_BYTES) -> np.ndarray:
-    """A weight per bucket, learned from about ``texts`` labelled texts chosen by their hash.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+          texts: int = SAMPLE_TEXTS, size: int = SAMPLE_BYTES) -> np.ndarray:
+    """A weight per bucket, learned from the texts of about ``texts`` labels chosen by their id's hash.
 
     Of a longer text a window of ``size`` characters from anywhere in it is read.
-    Rows without text or label teach nothing; equal rows teach once.  Without any
-    rows all weights are zero.  One task learns from the sample as it streams in.
+    Documents without text, id or label teach nothing; equal rows teach once.
+    Without any all weights are zero.  The labels are chosen before they meet the
+    documents, so few enough are left to be broadcast and texts stay where they are.
+    One task learns from the sample as it streams in.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).dropna()
+    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
+    share = min(1.0, texts / max(labels.count(), 1))
+    labels = labels.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / F.lit(1_000_003.0) <= share).distinct()
     place = F.xxhash64("text")
     start = F.pmod(F.xxhash64(place), F.greatest(F.length("text") - size, F.lit(0)) + 1) + 1
-    share = min(1.0, texts / max(rows.count(), 1))
-    rows = rows.where(F.pmod(place, F.lit(1_000_003)) / F.lit(1_000_003.0) <= share)
-    sample = rows.select(place.alias("place"), F.substring("text", start.cast("int"), F.lit(size)).alias("text"), "label")
+    taught = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna().join(F.broadcast(labels), "id")
+    sample = taught.select(place.alias("place"), F.substring("text", start.cast("int"), F.lit(size)).alias("text"), "label")
 
     def extract(batches):
         for batch in batches:
@@ -167,7 +170,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from three quarters of the labelled documents."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    taught = docs.join(labels.where(~held_out(F.col("doc_id"))), "doc_id")
-    return score_texts(docs, train(taught)).select(
+    return score_texts(docs, train(docs, labels.where(~held_out(F.col("doc_id"))))).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -107,8 +107,9 @@ def test_toxic_texts_are_found_and_clean_ones_left_alone(spark):
         return " ".join(found)
 
     rows = [(text(i % 5 == 0, 60), int(i % 5 == 0), "x") for i in range(1500)]
-    taught = spark.createDataFrame([*rows[:1200], (None, 1, "x"), ("no label", None, "x")], "text string, toxic int, score string")
-    weights = toxicity.train(taught)
+    taught = [(i, *row) for i, row in enumerate([*rows[:1200], (None, 1, "x"), ("no label", None, "x")])]
+    docs = spark.createDataFrame([*taught, taught[0], (None, *rows[0])], "doc_id long, text string, toxic int, label string")
+    weights = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
     assert np.count_nonzero(weights) < 200
     late = text(False, 300_000) + " vrumpel"
     tested = spark.createDataFrame([*rows[1200:], (late, 1, "x"), (None, 0, "x"), ("", 0, "x")], "text string, toxic int, score string")
@@ -119,6 +120,6 @@ def test_toxic_texts_are_found_and_clean_ones_left_alone(spark):
 
 
 def test_toxicity_learns_nothing_from_no_rows(spark):
-    empty = spark.createDataFrame([], "text string, toxic int")
-    weights = toxicity.train(empty)
+    empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    weights = toxicity.train(empty, empty)
     assert not weights.any() and toxicity.score_texts(empty, weights).count() == 0
