@@ -1,10 +1,10 @@
-"""Router jobs that publish: the full banner router, resumption and per-branch sinks.
+"""Router jobs that publish: the full banner router, resumption, fail mode and per-branch sinks.
 
-A run decodes and routes the input once into a classified record table in its
-run folder (the lineage is cut there), then derives every output from that
-table: routed records to their destination topics in one partitioned write,
-and corrupt, invalid and oversize records to quarantine tables.  A corrupt
-budget breach fails the run before anything is published.
+A run decodes and routes the input once and writes every payload once: routed
+records to their destinations, corrupt, invalid and oversize ones to outputs of
+these names.  The corrupt budget is checked on the written batch, which then
+becomes visible by one commit, together with the read positions it reached.  A
+breach leaves nothing published.
 """
 
 from __future__ import annotations
@@ -18,82 +18,80 @@ from pyspark.sql import functions as F
 from eventrail.operators.records import distinct_records
 from eventrail.operators.routing import branches
 from eventrail.plans import router as R
-from eventrail.session import new_run_dir
-from eventrail.sources.positions import (committed_positions, consumer_dir, from_positions, store_commits,
-                                         with_stored_commits)
-from eventrail.sources.sinks import read_routed, write_routed, write_table
+from eventrail.session import new_run_dir, path_exists
+from eventrail.sources import outputs
+from eventrail.sources.positions import (committed_positions, consumer_dir, from_positions, next_positions,
+                                         store_commits, with_stored_commits)
 from eventrail.sources.topics import read_router_input, read_table
 
 ROUTER_APP = "banner-router"
 AUDIT_APP = "banner-router-audit"
 PUBLISHED = ["topic", "part_no", "seq", "ts", "key", "value", "route", "destination"]
+# Outputs of records that aren't published.
+SET_ASIDE = ("corrupt", "invalid", "oversize")
 
 
-def classify(spark: SparkSession, data_dir: str, raw: DataFrame, run_dir: str,
-             max_bytes: int = R.MAX_BYTES) -> DataFrame:
-    """Decode and route each record once and write the classified record table.
+def sorted_out(routed: DataFrame, max_bytes: int = R.MAX_BYTES) -> DataFrame:
+    """One row per record under its output; unmatched records have none.
 
-    The table holds one row per record: ids, ts, key text, raw value, compact
-    value, outcome (routed, oversize, unmatched, invalid, corrupt), route,
-    destination and the invalid reason.  Returns it read back.
+    Corrupt and invalid records keep their raw value, the others the compact one,
+    so that the de-duplicating shuffle moves each payload once.
     """
-    rows = R.routed_rows(spark, data_dir, R.BANNER, raw=raw)
     outcome = R.outcome_col(max_bytes)
-    # Carry the raw payload only where a quarantine table needs it and the
-    # compact payload only where it is published, so the de-duplication
-    # shuffle moves each payload once.
-    rows = rows.select(*R.RECORD_COLS, "ts", F.col("key_text").alias("key"),
-                       F.when(outcome.isin("corrupt", "invalid"), F.col("value")).alias("value"),
-                       "parse_status", outcome.alias("outcome"),
-                       F.when(outcome.isin("routed", "oversize"), F.col("compact")).alias("compact"),
-                       "route", "destination", "reason", "field")
-    rec = distinct_records(rows, ["ts", "key", "value", "parse_status", "outcome", "compact",
-                                  "route", "destination", "reason", "field"])
-    path = os.path.join(run_dir, "classified")
-    rec.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return spark.read.schema(rec.schema).parquet(path)
-
-
-def publish(spark: SparkSession, classified: DataFrame, run_dir: str,
-            limit: int = R.ROUTER_CORRUPT_LIMIT, on_invalid: str = "quarantine") -> DataFrame:
-    """Write routed records to their destinations and the rest to quarantine.
-
-    Fails before writing when a part_no holds more than ``limit`` corrupt
-    records or, with ``on_invalid="fail"``, when any record is invalid.
-    Returns the published records read back.
-    """
-    R.check_invalid(classified, on_invalid)
-    corrupt = classified.where(F.col("outcome") == "corrupt")
+    rows = routed.withColumn("outcome", outcome).where("outcome <> 'unmatched'").select(
+        *R.RECORD_COLS, "ts", F.col("key_text").alias("key"),
+        F.when(F.col("outcome").isin("corrupt", "invalid"), F.col("value"))
+        .otherwise(F.encode("compact", "UTF-8")).alias("value"), "route", "reason", "field",
+        F.when(F.col("outcome") == "routed", F.col("destination")).otherwise(F.col("outcome")).alias("output"))
+    return outputs.as_rows(distinct_records(rows), F.col("output"))
+
+
+def check_batch(rows: DataFrame, limit: int, on_invalid: str) -> None:
+    """Raise if a part_no holds more than ``limit`` corrupt records or, in fail mode, at an invalid one."""
+    R.check_invalid(rows.withColumn("outcome", F.col("output")), on_invalid)
+    corrupt = rows.where(F.col("output") == "corrupt")
+    if corrupt.groupBy("part_no").count().where(F.col("count") > limit).isEmpty():
+        return
     ranked = R.corrupt_ranks(corrupt.withColumn("parse_status", F.lit("corrupt")))
-    breach = ranked.where(F.col("budget_rank") == limit + 1).orderBy("part_no").limit(1).collect()
-    if breach:
-        b = breach[0]
-        raise RuntimeError(
-            f"corrupt-record budget exceeded on part_no {b.part_no}: record "
-            f"{b.topic}/{b.part_no}/{b.seq} is corrupt record {limit + 1}; nothing was published")
-    quarantine = os.path.join(run_dir, "quarantine")
-    ranked.select("topic", "part_no", "seq", "ts", "key", F.col("value").alias("raw_value"),
-                  "budget_rank").write.mode("overwrite").parquet(os.path.join(quarantine, "corrupt"))
-    (classified.where(F.col("outcome") == "invalid")
-     .select("topic", "part_no", "seq", "ts", "key", F.col("value").cast("string").alias("raw_value"),
-             "reason", "field").write.mode("overwrite").parquet(os.path.join(quarantine, "invalid")))
-    (classified.where(F.col("outcome") == "oversize")
-     .select(*R.RECORD_COLS, "ts", "key", F.col("compact").alias("value"), "route", "destination")
-     .write.mode("overwrite").parquet(os.path.join(quarantine, "oversize")))
-    routed = os.path.join(run_dir, "routed")
-    rows = classified.where(F.col("outcome") == "routed").select(
-        *R.RECORD_COLS, "ts", "key", F.col("compact").alias("value"), "route", "destination")
-    write_routed(rows, routed, mode="overwrite")
-    return read_routed(spark, routed, rows.schema).select(*PUBLISHED)
+    b = ranked.where(F.col("budget_rank") == limit + 1).orderBy("part_no").first()
+    raise RuntimeError(
+        f"corrupt-record budget exceeded on part_no {b.part_no}: record "
+        f"{b.topic}/{b.part_no}/{b.seq} is corrupt record {limit + 1}; nothing was published")
+
+
+def publish_batch(rows: DataFrame, root: str, limit: int = R.ROUTER_CORRUPT_LIMIT, on_invalid: str = "quarantine",
+                  positions: DataFrame | None = None, replaced: list[str] | None = None, stage=outputs.stage) -> int:
+    """Write, check and commit one batch of sorted-out rows; returns its number.
+
+    ``positions`` become visible with the batch.  ``replaced`` names outputs whose
+    earlier rows it takes the place of.  ``stage`` writes the batch.
+    """
+    spark = rows.sparkSession
+    if positions is not None:
+        rows = rows.unionByName(outputs.position_rows(positions))
+    if replaced:
+        rows = rows.unionByName(outputs.replaced_rows(spark, replaced))
+    staged = stage(rows, root)
+    check_batch(outputs.staged_rows(spark, staged), limit, on_invalid)
+    batch = outputs.next_batch(spark, root)
+    outputs.commit(spark, staged, root, batch)
+    return batch
+
+
+def published(spark: SparkSession, root: str, batch: int | None = None) -> DataFrame:
+    """The published records, of all batches or of one."""
+    rows = outputs.read_outputs(spark, root, batch).where(~F.col("output").isin(*SET_ASIDE))
+    return rows.select("topic", "part_no", "seq", "ts", "key", F.col("value").cast("string").alias("value"), "route",
+                       F.col("output").alias("destination"))
 
 
 def run_router(spark: SparkSession, data_dir: str, raw: DataFrame | None = None,
                run_dir: str | None = None, limit: int = R.ROUTER_CORRUPT_LIMIT,
-               max_bytes: int = R.MAX_BYTES, on_invalid: str = "quarantine") -> DataFrame:
+               max_bytes: int = R.MAX_BYTES, on_invalid: str = "quarantine", rule_set: str = R.BANNER) -> DataFrame:
+    """Publish the input's records as one batch under ``run_dir`` and read the published ones back."""
     run_dir = run_dir or new_run_dir(spark, "banner-router")
-    raw = raw if raw is not None else read_router_input(spark, data_dir)
-    classified = classify(spark, data_dir, raw, run_dir, max_bytes)
-    return publish(spark, classified, run_dir, limit, on_invalid)
+    rows = sorted_out(R.routed_rows(spark, data_dir, rule_set, raw=raw), max_bytes)
+    return published(spark, run_dir, publish_batch(rows, run_dir, limit, on_invalid))
 
 
 def banner_router_batch(spark: SparkSession, data_dir: str, on_invalid: str = "quarantine") -> DataFrame:
@@ -101,21 +99,65 @@ def banner_router_batch(spark: SparkSession, data_dir: str, on_invalid: str = "q
     return run_router(spark, data_dir, on_invalid=on_invalid)
 
 
+class RouterStopped(RuntimeError):
+    """A fail-mode run met an invalid record; earlier batches stay published."""
+
+
+def run_until_invalid(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+    """Route batches of one second of record time, in order, up to the first with an invalid record.
+
+    That second is the same stop for all partitions.  It is found first, from ids
+    and times alone; everything before it is then published as one batch, and
+    nothing after it is decoded again.  Raises ``RouterStopped`` if there is one.
+    """
+    raw = read_router_input(spark, data_dir)
+    second = F.unix_micros(F.date_trunc("second", "ts"))
+    stop = R.routed_rows(spark, data_dir, raw=raw).where("status = 'invalid'").agg(F.min(second)).first()[0]
+    early = raw if stop is None else raw.where(F.col("ts") < F.timestamp_micros(F.lit(stop)))
+    out = run_router(spark, data_dir, early, run_dir)
+    if stop is not None:
+        raise RouterStopped(f"invalid record in the second at {stop} microseconds; it and all later ones are unpublished")
+    return out
+
+
+def banner_router_fail_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is published after a fail-mode run has ended, as a failed job if any record is invalid."""
+    run_dir = new_run_dir(spark, "banner-router-fail-mode")
+    try:
+        return run_until_invalid(spark, data_dir, run_dir)
+    except RouterStopped:
+        return published(spark, run_dir)
+
+
+def publish_new_records(spark: SparkSession, data_dir: str, root: str, start: DataFrame, until: DataFrame | None = None,
+                        stage=outputs.stage) -> int:
+    """Publish the records after the positions committed under ``root``, with new positions; returns the batch.
+
+    Partitions without a position there begin at ``start``.  With ``until``, only
+    records below these positions take part.
+    """
+    known = outputs.read_positions(spark, root)
+    begin = start.withColumnRenamed("committed_seq", "start").join(known, ["topic", "part_no"], "full").select(
+        "topic", "part_no", F.coalesce("committed_seq", "start").alias("committed_seq"))
+    raw = from_positions(read_router_input(spark, data_dir), begin)
+    if until is not None:
+        end = until.withColumnRenamed("committed_seq", "until")
+        raw = raw.join(end, ["topic", "part_no"]).where("seq < until").drop("until")
+    rows = sorted_out(R.routed_rows(spark, data_dir, raw=raw))
+    reached = next_positions(raw, ROUTER_APP).select("topic", "part_no", "committed_seq")
+    return publish_batch(rows, root, positions=reached, stage=stage)
+
+
 def banner_router_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The banner router restarted from its committed positions.
 
     Only records at or after each partition's latest commit take part (the
     budget counts only them).  New positions, last processed offset plus one,
-    go to the router's own commit table, from which the next run resumes.
+    are committed with the records, and the next run resumes from them.
     """
-    run_dir = new_run_dir(spark, "banner-router-resume")
-    store = consumer_dir(spark, ROUTER_APP, data_dir)
-    commits = with_stored_commits(read_table(spark, data_dir, "consumer_commits"), store)
-    raw = from_positions(read_router_input(spark, data_dir), committed_positions(commits, ROUTER_APP))
-    classified = classify(spark, data_dir, raw, run_dir)
-    out = publish(spark, classified, run_dir)
-    store_commits(classified, ROUTER_APP, store)
-    return out
+    root = os.path.join(consumer_dir(spark, ROUTER_APP, data_dir), "outputs")
+    start = committed_positions(read_table(spark, data_dir, "consumer_commits"), ROUTER_APP)
+    return published(spark, root, publish_new_records(spark, data_dir, root, start))
 
 
 def write_routed_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +222,18 @@ def consume_new_records(spark: SparkSession, records: DataFrame, commits: DataFr
     pos = committed_positions(with_stored_commits(commits, store), app_id, topic)
     new = distinct_records(from_positions(records.where(F.col("topic") == topic), pos),
                            ["ts", "key", "value"]).select("topic", "part_no", "seq", "ts", "key", "value")
-    handled = write_table(new, os.path.join(store, "records", uuid.uuid4().hex))
+    # The folder is named for where the run starts.  If it exists, an earlier run wrote the
+    # records and stopped before it committed; they are taken as they are, not written again.
+    places = pos.agg(F.xxhash64(F.sort_array(F.collect_list(F.struct("topic", "part_no", "committed_seq"))))).first()[0]
+    target = os.path.join(store, "records", f"{topic}-from-{places & (1 << 64) - 1:016x}")
+    if not path_exists(spark, target):
+        staged = os.path.join(store, "records", f"_staged-{uuid.uuid4().hex}")
+        new.write.parquet(staged)
+        found = spark.read.schema(new.schema).parquet(staged)
+        if found.isEmpty():
+            return found
+        outputs.move(spark, staged, target)
+    handled = spark.read.parquet(target).select(*new.columns)
     store_commits(handled, app_id, store)
     return handled
 

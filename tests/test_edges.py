@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 from pyspark.sql import functions as F
@@ -13,8 +14,10 @@ from eventrail.session import new_run_dir
 
 def _with_table(spark, data_dir: str, name: str, change) -> str:
     """A copy of the input tables in which one table is changed."""
-    folder = f"{new_run_dir(spark, 'tables')}/tables"
-    shutil.copytree(data_dir, folder, ignore=shutil.ignore_patterns(f"{name}.parquet"))
+    folder = new_run_dir(spark, "tables")
+    for file in os.listdir(data_dir):
+        if file != f"{name}.parquet":
+            shutil.copyfile(f"{data_dir}/{file}", f"{folder}/{file}")
     change(spark.read.parquet(f"{data_dir}/{name}.parquet")).write.parquet(f"{folder}/{name}.parquet")
     return folder
 

@@ -230,7 +230,8 @@ def test_consumers_resume_where_the_last_run_stopped(spark, sf0001):
 def test_fail_mode_publishes_nothing(spark, sf0001, tmp_path):
     with pytest.raises(RuntimeError, match="nothing was published"):
         publish.run_router(spark, sf0001, run_dir=str(tmp_path), on_invalid="fail")
-    assert not (tmp_path / "routed").exists() and not (tmp_path / "quarantine").exists()
+    assert publish.published(spark, str(tmp_path)).count() == 0
+    assert not list(tmp_path.glob("batch_id=*"))
 
 
 def test_kafka_columns(spark):
