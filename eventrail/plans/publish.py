@@ -15,14 +15,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventrail.functions.text import encode_text
 from eventrail.operators.records import distinct_records
-from eventrail.operators.routing import branches
+from eventrail.operators.routing import Rule, branches, route
 from eventrail.plans import router as R
 from eventrail.session import new_run_dir, path_exists
 from eventrail.sources import outputs
 from eventrail.sources.positions import (committed_positions, consumer_dir, from_positions, next_positions,
                                          store_commits, with_stored_commits)
-from eventrail.sources.topics import read_router_input, read_table
+from eventrail.sources.sinks import kafka_records
+from eventrail.sources.topics import kafka_envelope, read_router_input, read_table
 
 ROUTER_APP = "banner-router"
 AUDIT_APP = "banner-router-audit"
@@ -31,11 +33,10 @@ PUBLISHED = ["topic", "part_no", "seq", "ts", "key", "value", "route", "destinat
 SET_ASIDE = ("corrupt", "invalid", "oversize")
 
 
-def sorted_out(routed: DataFrame, max_bytes: int = R.MAX_BYTES) -> DataFrame:
-    """One row per record under its output; unmatched records have none.
+def record_outputs(routed: DataFrame, max_bytes: int = R.MAX_BYTES) -> DataFrame:
+    """Routed rows under their output; unmatched ones have none.
 
-    Corrupt and invalid records keep their raw value, the others the compact one,
-    so that the de-duplicating shuffle moves each payload once.
+    Corrupt and invalid records keep their raw value, the others the compact one.
     """
     outcome = R.outcome_col(max_bytes)
     rows = routed.withColumn("outcome", outcome).where("outcome <> 'unmatched'").select(
@@ -43,7 +44,12 @@ def sorted_out(routed: DataFrame, max_bytes: int = R.MAX_BYTES) -> DataFrame:
         F.when(F.col("outcome").isin("corrupt", "invalid"), F.col("value"))
         .otherwise(F.encode("compact", "UTF-8")).alias("value"), "route", "reason", "field",
         F.when(F.col("outcome") == "routed", F.col("destination")).otherwise(F.col("outcome")).alias("output"))
-    return outputs.as_rows(distinct_records(rows), F.col("output"))
+    return outputs.as_rows(rows, F.col("output"))
+
+
+def sorted_out(routed: DataFrame, max_bytes: int = R.MAX_BYTES) -> DataFrame:
+    """One row per record under its output, de-duplicated when only one payload is left to move."""
+    return distinct_records(record_outputs(routed, max_bytes))
 
 
 def check_batch(rows: DataFrame, limit: int, on_invalid: str) -> None:
@@ -99,6 +105,20 @@ def banner_router_batch(spark: SparkSession, data_dir: str, on_invalid: str = "q
     return run_router(spark, data_dir, on_invalid=on_invalid)
 
 
+def broker_records(records: DataFrame) -> DataFrame:
+    """Published records as a broker's sink takes them: topic, key bytes and value bytes."""
+    return kafka_records(records.withColumns({"key": encode_text("key"), "value": encode_text("value")}))
+
+
+def route_broker_rows(rows: DataFrame, rules: list[Rule], run_dir: str) -> DataFrame:
+    """The banner router on a table shaped as a broker delivers it; ``start_router`` is its stream.
+
+    Returns what the broker's sink takes, one row per routed record.
+    """
+    routed = route(R.decode(kafka_envelope(rows)), rules)
+    return broker_records(published(rows.sparkSession, run_dir, publish_batch(sorted_out(routed), run_dir)))
+
+
 class RouterStopped(RuntimeError):
     """A fail-mode run met an invalid record; earlier batches stay published."""
 

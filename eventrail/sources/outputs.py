@@ -46,10 +46,10 @@ def replaced_rows(spark: SparkSession, outputs: list[str]) -> DataFrame:
     return as_rows(spark.createDataFrame([(o,) for o in outputs], "key string"), F.lit(REPLACED))
 
 
-def stage(rows: DataFrame, root: str) -> str:
-    """Write a batch's rows under a hidden name; returns its path."""
-    path = os.path.join(root, f"_staged-{uuid.uuid4().hex}")
-    rows.write.partitionBy("output").parquet(path)
+def stage(rows: DataFrame, root: str, into: str | None = None) -> str:
+    """Write a batch's rows under a hidden name, or add them to those staged ``into``; returns the path."""
+    path = into or os.path.join(root, f"_staged-{uuid.uuid4().hex}")
+    rows.write.mode("append").partitionBy("output").parquet(path)
     return path
 
 
