@@ -1,8 +1,8 @@
 """Main text of web pages, with each site's template removed.
 
 Every element of a page is reduced to a hash of its subtree.  Subtrees that
-recur on many different pages of one host belong to the site, not to the page;
-Spark counts them per host and they are deleted.  Elements that say what they
+recur beside different texts of one host belong to the site, not to the page;
+Spark counts these texts per host and subtree, and such subtrees are deleted.  Elements that say what they
 are (navigation, forms, adverts, comments and the like) go too, and where a page
 marks its article, only text inside it is kept.
 """
@@ -20,12 +20,8 @@ from pyspark.sql import functions as F
 
 from eventrail.session import materialize
 
-# A subtree is part of a host's template if it is on this many pages of different
-# text, and on this share of all the host's pages of different text.
-RECURRING_PAGES = 5
-RECURRING_SHARE = 0.1
-# Stands for the page itself among its subtrees, to count a host's pages.
-WHOLE_PAGE = 0
+# A subtree is part of a host's template if it stands beside this many different texts.
+RECURRING_TEXTS = 5
 # What two addresses of one page may differ in: scripts, styles and attributes.
 MARKUP = r"(?is)<(script|style)\b.*?</\1|<[^>]*>"
 
@@ -60,6 +56,7 @@ class Element:
     parts: list = field(default_factory=list)
     letters: int = 0
     digest: int = 0
+    end: int = 0  # the number of the first element after the subtree
 
 
 def _outside(tag: str, attributes: str, inherited: int, in_article: bool) -> int:
@@ -148,6 +145,7 @@ class Page:
 
     def _pop(self) -> None:
         element = self.elements[self.stack.pop()]
+        element.end = len(self.elements)
         self.articles -= element.tag == "article"
         element.digest = xxhash.xxh64_intdigest("\0".join([element.tag, *element.parts])) - (1 << 63)
         element.parts = []
@@ -156,15 +154,23 @@ class Page:
             above.parts.append(f"\1{element.digest}")
             above.letters += element.letters
 
-    def template_candidates(self) -> list[int]:
-        """Hashes of subtrees that may be template: containers with less than half the page's text."""
-        return sorted({e.digest for e in self.elements[1:]
-                       if e.tag not in PROSE and e.tag not in FRAME and e.tag in BLOCKS
-                       and 0 < e.letters * 2 < self.elements[0].letters})
+    def template_candidates(self) -> dict[int, int]:
+        """Hashes of subtrees that may be template: containers with less than half the page's text.
+
+        Each comes with a hash of the longest piece of text outside it, which tells
+        the page's story from others even if little else on the page is its own.
+        """
+        longest = sorted(((-len(text.strip()), element, text) for _, element, text in self.pieces), key=lambda p: p[:2])
+        found = {}
+        for at, e in enumerate(self.elements[1:], 1):
+            if e.tag in BLOCKS and e.tag not in PROSE and e.tag not in FRAME and 0 < e.letters * 2 < self.elements[0].letters:
+                beside = next(text for _, element, text in longest if not at <= element < e.end)
+                found[e.digest] = xxhash.xxh64_intdigest(beside) - (1 << 63)
+        return found
 
     def text(self, template: set[int]) -> str:
         """Blocks of main text, joined by blank lines, without subtrees in ``template``."""
-        removable = set(self.template_candidates()) & template
+        removable = self.template_candidates().keys() & template
         gone, inside = [False], {"article": [False], "main": [False]}
         for e in self.elements[1:]:
             gone.append(gone[e.parent] or e.outside == 2 or e.digest in removable and e.tag in BLOCKS - PROSE - FRAME)
@@ -186,15 +192,16 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", recurring: int = RECURRING_PAGES,
-              keep: list[str] | None = None, share: float = RECURRING_SHARE) -> DataFrame:
+def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", recurring: int = RECURRING_TEXTS,
+              keep: list[str] | None = None) -> DataFrame:
     """Add ``main_text`` to every page; the columns in ``keep`` (default: all) pass through.
 
     Blocks are joined by two line breaks, white space inside them becomes one
     space, and ``<br>`` counts as white space.  A null page, or one without main
-    text, gives an empty text.  Pages of a host with the same text count once towards
-    its template, whatever their URLs, so an article under many URLs stays; so does
-    one that recurs on less than ``share`` of the host's pages.
+    text, gives an empty text.  A subtree is template once it stands beside
+    ``recurring`` different texts of its host, however many pages the host has.  An
+    article under many URLs or with changing additions stays, since its parts always
+    stand beside each other.
     """
     html, host = F.col(html_col).cast("string"), host_of(F.col(url_col))
     key = F.xxhash64(host, F.regexp_replace(html, MARKUP, "<"))
@@ -203,8 +210,8 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", re
 
     def hashes(batches):
         for batch in batches:
-            found = [[WHOLE_PAGE, *Page(html.as_py()).template_candidates()] for html in batch.column(2)]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))],
+            found = [list(Page(html.as_py()).template_candidates().items()) for html in batch.column(2)]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.map_(pa.int64(), pa.int64()))],
                                   ["page", "host", "subtrees"])
 
     def extract(batches):
@@ -215,13 +222,11 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", re
             yield pa.record_batch([*batch.columns[:-2], pa.array(texts, pa.string())], [*batch.schema.names[:-2], "main_text"])
 
     seen = pages.select(key.alias("page"), host.alias("host"), html.alias("html")).mapInArrow(
-        hashes, "page long, host string, subtrees array<long>")
-    subtrees = seen.select("page", "host", F.explode("subtrees").alias("subtree")).distinct()
-    # Used twice below, and small: few subtrees recur.
-    counts = materialize(subtrees.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= recurring))
-    hosts = counts.where(F.col("subtree") == WHOLE_PAGE).select("host", F.col("n").alias("pages"))
-    common = (counts.where(F.col("subtree") != WHOLE_PAGE).join(hosts, "host")
-              .where(F.col("n") >= F.col("pages") * share).select("host", "subtree"))
+        hashes, "page long, host string, subtrees map<long, long>")
+    subtrees = seen.select("page", "host", F.explode("subtrees").alias("subtree", "beside")).distinct()
+    # Written out, since few subtrees recur: joins can then broadcast them.
+    common = materialize(subtrees.select("host", "subtree", "beside").distinct().groupBy("host", "subtree")
+                         .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= recurring).select("host", "subtree"))
     template = (subtrees.join(common, ["host", "subtree"]).groupBy("page")
                 .agg(F.collect_list("subtree").alias("_template")))
     rows = pages.select(*[F.col(f"`{c}`") for c in kept], html.alias("_html"), key.alias("_page"))

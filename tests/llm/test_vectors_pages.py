@@ -97,3 +97,14 @@ def test_articles_under_many_urls_stay(spark):
     found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert len(found) == len(rows)
     assert all(r.main_text == "\n\n".join(f"Part {part} of story {r.page_id}." for part in "abc") for r in found)
+
+
+def test_boxes_of_a_large_host_go_without_telling_names(spark):
+    """A made-up host of 1,000 pages shows one unlabelled box on 90 of them."""
+    box = "<div><p>Our shop opens at nine.</p></div>"
+    rows = [(i, f"https://big.example/{i}", f"<body><div><p>Story {i} is told here at some length.</p></div>{box if i < 90 else ''}</body>")
+            for i in range(1000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert all(r.main_text == f"Story {r.page_id} is told here at some length." for r in html_text.main_text(pages).collect())
+    without = html_text.main_text(pages, recurring=10_000).where("main_text LIKE '%opens at nine%'")
+    assert without.count() == 90
