@@ -103,18 +103,20 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     """Fit on a seeded sample of about ``texts`` texts per language.
 
     One window of ``chars`` characters is cut from anywhere in each sampled text,
-    so the sample is bounded whatever the table holds.  Rows without text or
-    language teach nothing; without any others the model knows no language.
+    and a text counts once in its language however many copies it has, so the sample
+    is bounded whatever the table holds.  Rows without text or language teach
+    nothing; without any others the model knows no language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     # One entry per language, as in the model itself; the texts are never shuffled.
-    shares = [F.lit(x) for r in rows.groupBy("lang").count().collect() for x in (r.lang, texts / r["count"])]
+    place = F.xxhash64("text")
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct(place).alias("n")).collect()
+    shares = [F.lit(x) for r in sizes for x in (r.lang, texts / r.n)]
     if not shares:
         return fit([])
-    place = F.xxhash64("text")
     start = F.pmod(F.xxhash64(place), F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
     sample = (rows.where(F.pmod(place, F.lit(1_000_003)) / F.lit(1_000_003.0) < F.create_map(*shares)[F.col("lang")])
-              .select(F.substring("text", start.cast("int"), F.lit(chars)).alias("text"), "lang"))
+              .select(F.substring("text", start.cast("int"), F.lit(chars)).alias("text"), "lang").distinct())
     return fit([(r.text, r.lang) for r in sample.collect()])
 
 

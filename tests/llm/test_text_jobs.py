@@ -188,3 +188,14 @@ def test_lines_of_the_same_word_pairs_keep_their_own_partners(spark):
              "we sell the blue and the red and the green shoes tomorrow"]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in line_dedup.dedup_lines(docs).collect()} == {0: 0, 1: 0, 2: 1}
+
+
+def test_copies_teach_a_language_once(spark, monkeypatch):
+    """A made-up text with 5,000 copies sends one row to the driver."""
+    from eventrail.llm import language
+
+    taught = []
+    monkeypatch.setattr(language, "fit", taught.extend)
+    rows = [("the very same sentence", "en")] * 5_000 + [(f"eine Zeile {i}", "de") for i in range(50)]
+    language.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted(taught).count(("the very same sentence", "en")) == 1 and len(taught) == 51
