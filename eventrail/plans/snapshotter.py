@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrail.operators import state as S
-from eventrail.session import new_run_dir
+from eventrail.session import new_run_dir, path_exists
 from eventrail.sources.positions import committed_positions
 from eventrail.sources.sinks import read_topic, write_topic
 from eventrail.sources.topics import STATE_TOPIC, read_changelog, read_table
 
 SNAPSHOT_TOPIC = "test_sink_topic"
 SNAPSHOTTER_APP = "shelf-snapshotter"
+# Parts of the state table that a merge can leave alone.
+STATE_BUCKETS = 64
 AS_OF_CUTOFF = dt.datetime(2025, 6, 9, tzinfo=dt.timezone.utc)
 
 
@@ -52,11 +54,27 @@ def compact_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the changelog into a persisted state table and return its live rows."""
-    table = new_run_dir(spark, "state-table")
-    merged = S.merge_state(None, read_changelog(spark, data_dir))
-    merged.write.mode("overwrite").parquet(f"{table}/v1")
-    return spark.read.parquet(f"{table}/v1").where(F.col("value").isNotNull()).select(
-        "part_no", "key", "value", "seq", "ts")
+    table = new_run_dir(spark, "state-table") + "/state"
+    merge_into_buckets(spark, table, read_changelog(spark, data_dir))
+    return spark.read.parquet(table).where(F.col("value").isNotNull()).select("part_no", "key", "value", "seq", "ts")
+
+
+def merge_into_buckets(spark: SparkSession, table: str, changes: DataFrame, buckets: int = STATE_BUCKETS) -> None:
+    """Merge changelog records into a state table kept by key bucket.
+
+    Only buckets that ``changes`` touch are read and written again; Spark's dynamic
+    partition overwrite puts each in place of the old one.  The record with the
+    largest offset wins, so a merge that stopped halfway is simply run again.
+    ``buckets`` must stay the same for a table's lifetime.
+    """
+    bucket = F.pmod(F.xxhash64("part_no", "key"), F.lit(buckets)).cast("int")
+    current = None
+    if path_exists(spark, table):
+        touched = [r.bucket for r in changes.where("key IS NOT NULL").select(bucket.alias("bucket")).distinct().collect()]
+        current = spark.read.parquet(table).where(F.col("bucket").isin(touched)).drop("bucket")
+    merged = S.merge_state(current, changes).withColumn("bucket", bucket)
+    (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(table))
 
 
 def merge_into_table(spark: SparkSession, table_dir: str, version: int, changes: DataFrame) -> int:

@@ -129,3 +129,20 @@ def test_versioned_state_table_merges(spark, changelog, tmp_path):
     want = S.live_state(changelog)
     assert sorted(tuple(r) for r in got.select("part_no", "key", "value", "seq").collect()) == \
         sorted(tuple(r) for r in want.select("part_no", "key", "value", "seq").collect())
+
+
+def test_merges_write_only_touched_buckets(spark, changelog, tmp_path):
+    from eventrail.operators.state import merge_state
+    from eventrail.plans.snapshotter import merge_into_buckets
+
+    table = tmp_path / "state"
+    rows = lambda df: sorted(map(repr, df.select("part_no", "key", "seq", "value").collect()))
+    merge_into_buckets(spark, str(table), changelog)
+    files = {p.name: sorted(f.name for f in p.glob("*.parquet")) for p in table.glob("bucket=*")}
+    one = changelog.where("key IS NOT NULL").orderBy(F.desc("seq")).limit(1)
+    change = one.withColumns({"seq": F.col("seq") + 1, "value": F.lit("changed")})
+    merge_into_buckets(spark, str(table), change)
+    merge_into_buckets(spark, str(table), change)
+    after = {p.name: sorted(f.name for f in p.glob("*.parquet")) for p in table.glob("bucket=*")}
+    assert len(files) > 10 and sum(files[b] != after[b] for b in files) == 1
+    assert rows(spark.read.parquet(str(table))) == rows(merge_state(None, changelog.unionByName(change)))
