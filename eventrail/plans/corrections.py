@@ -20,8 +20,8 @@ from eventrail.sources import outputs
 from eventrail.sources.sinks import write_table
 from eventrail.sources.topics import RECORD_ID, read_router_input, read_table
 
-# Delays are counted in ranges of so many microseconds before the ranges are searched.
-DELAY_RANGE_US = 60_000_000
+# Delays are counted in ranges of so many microseconds, which bounds the different values of a range.
+DELAY_RANGE_US = 1_000_000
 PERCENTS = {"p50_us": 50, "p90_us": 90, "p99_us": 99}
 
 
