@@ -6,7 +6,9 @@ A payload is classified as
 * ``corrupt`` - not UTF-8, or not beginning (after white space) with one
   complete strict JSON value: double-quoted names and strings, no trailing
   commas, no comments, no NaN, no leading zeros;
-* ``ok``      - otherwise.  Text after the first complete value is ignored.
+* ``ok``      - otherwise.  Text after the first complete value is ignored; a
+  number, ``true``, ``false`` or ``null`` is complete unless a letter, digit or
+  one of ``_$.+-`` follows it directly (``1,2`` is ok, ``12abc`` is corrupt).
 
 For ``ok`` payloads the decoder also yields the kind of the root value, the
 compact text of the first value (white space outside string literals removed,
@@ -43,6 +45,8 @@ ROUTING_FIELDS = {"applId": "appl_id", "subAppId": "sub_app_id"}
 EVENT_ID_FIELD = "eventId"
 
 JSON_WS = " \t\n\r"
+# What continues a number, true, false or null, which is then not complete.
+_RUNS_ON = re.compile(r"[\w$.+-]")
 
 # A JSON string literal, then JSON white space; used to drop white space that
 # lies outside string literals.  Possessive quantifiers keep the Java matcher
@@ -152,15 +156,8 @@ def scan_payload(text: str | None, text_fields=tuple(ROUTING_FIELDS),
         root, end = _DECODER.raw_decode(s)
     except (ValueError, RecursionError):
         return ("corrupt", *empty)
-    if end < len(s):
-        # A root-level number must be followed by white space or the end, and
-        # a root literal (true/false/null) must not run on into a name.
-        nxt = s[end]
-        if isinstance(root, _Num):
-            if nxt not in JSON_WS:
-                return ("corrupt", *empty)
-        elif (root is None or isinstance(root, bool)) and (nxt.isalnum() or nxt in "_$"):
-            return ("corrupt", *empty)
+    if not isinstance(root, (_Obj, list)) and s[end - 1] != '"' and _RUNS_ON.match(s, end):
+        return ("corrupt", *empty)
     compact = _PY_COMPACT.sub(lambda m: m.group(1) or "", s[:end])
     if isinstance(root, _Obj):
         kind = "object"

@@ -123,12 +123,9 @@ def classify(value: bytes | None):
         root, end = _DEC.raw_decode(s)
     except (ValueError, RecursionError):
         return "corrupt", None, None, {}
-    if end < len(s):
-        nxt = s[end]
-        if isinstance(root, _N) and nxt not in _WS:
-            return "corrupt", None, None, {}
-        if (root is None or isinstance(root, bool)) and (nxt.isalnum() or nxt in "_$"):
-            return "corrupt", None, None, {}
+    scalar = root is None or isinstance(root, (bool, _N))
+    if scalar and end < len(s) and (s[end].isalnum() or s[end] in "_$.+-"):
+        return "corrupt", None, None, {}
     kind = ("object" if isinstance(root, _O) else "array" if isinstance(root, list) else
             "number" if isinstance(root, _N) else "string" if isinstance(root, str) else
             "null" if root is None else "boolean")

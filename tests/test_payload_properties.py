@@ -60,6 +60,15 @@ def test_decoder_equals_model(spark, payloads):
                 assert value == field_text(fields, name), p
 
 
+def test_text_after_any_root_is_ignored(spark):
+    # Made-up payloads: what follows a complete value is ignored, what runs on from it is not.
+    ok = ["1,2", "true,2", "null]", "-3.5}", "7 x", '"a"b', "[1]x", "{}x"]
+    corrupt = ["12abc", "truely", "null_", "01", "1.", "2-3"]
+    rows = [("t", 0, i, None, None, p.encode()) for i, p in enumerate(ok + corrupt)]
+    got = {r.seq: r.parse_status for r in with_payload(spark.createDataFrame(rows, RAW_ENVELOPE)).collect()}
+    assert [got[i] for i in range(len(rows))] == ["ok"] * len(ok) + ["corrupt"] * len(corrupt)
+
+
 def open_spelling(v) -> bool:
     """A JSON number other than a plain integer (the model keeps numbers as written)."""
     return type(v).__name__ == "_N" and re.fullmatch(r"-?[0-9]+", v) is None
