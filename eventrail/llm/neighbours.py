@@ -3,25 +3,29 @@
 The nearest-neighbour graph of a bounded sample is cut into balanced parts that
 keep neighbours together.  A small classifier learns which part a vector's
 neighbours lie in; it files every vector under its most probable part and sends
-each query to the several most probable ones, where exact distances rerank all
-candidates.
+each query to the several most probable ones.  Parts that are still large are cut
+again in the same way, so their size doesn't grow with the table.  In the parts a
+query reaches, exact distances rerank all candidates.
 """
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from eventrail.llm.vectors import common_length, meet_in_blocks, seeded_sample, squared_distances, usable
+from eventrail.llm.vectors import common_length, meet_in_blocks, squared_distances, usable
 from eventrail.session import materialize
 
 SAMPLE_ROWS = 8_192
 PART_ROWS = 1_000
+# Parts that one cut makes at most, and how far beyond PART_ROWS a part may grow before it is cut again.
 MOST_PARTS = 256
+UNEVEN = 4
 GRAPH_NEIGHBOURS = 10
 HIDDEN = 128
 # A query visits parts until their probabilities add up to this.
@@ -120,8 +124,44 @@ def _nearest(held: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.nda
     return found
 
 
+def _routers(members: DataFrame, limit: int, part_rows: int, most_parts: int) -> DataFrame:
+    """``part``, ``rows`` and a ``model`` fitted on a bounded sample, for each part of over ``limit`` rows."""
+    def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        sample = sample.sort_values("node")
+        rows = int(sample["rows"].iloc[0])
+        parts = min(most_parts, -(-rows // part_rows), max(1, len(sample) // 16))
+        found = [pickle.dumps(fit_router(np.stack(sample["vector"]), parts))] if parts > 1 else []
+        return pd.DataFrame({"part": sample["part"].iloc[:len(found)], "rows": rows, "model": found})
+
+    large = members.groupBy("part").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > limit)
+    share = F.pmod(F.xxhash64(F.lit(3), "node"), F.lit(1_000_003)) / F.lit(1_000_003.0)
+    return (members.select("part", "node", "vector").join(large, "part").where(share < SAMPLE_ROWS / F.col("rows"))
+            .groupBy("part").applyInPandas(fit, "part long, rows long, model binary"))
+
+
+def _cut(rows: DataFrame, routers: DataFrame, cover: float) -> DataFrame:
+    """``rows`` with each cut part replaced by its new parts: the most probable, and more up to ``cover``."""
+    names = rows.columns
+
+    def route(held: pd.DataFrame, router: pd.DataFrame) -> pd.DataFrame:
+        if not len(held) or not len(router):
+            return held[names].iloc[:0].assign(child=0)
+        chance = pickle.loads(router["model"].iloc[0])(np.stack(held["vector"]))
+        order = np.argsort(-chance, axis=1, kind="stable")
+        sums = np.cumsum(np.take_along_axis(chance, order, 1), 1)
+        at, nth = np.nonzero(np.hstack([np.ones((len(held), 1), bool), sums[:, :-1] < cover]))
+        return held[names].iloc[at].assign(child=order[at, nth])
+
+    models = routers.select("part", "model", F.col("part").alias("node"))
+    left, right = meet_in_blocks(rows, models, ["part"], "node")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    cut = left.cogroup(right).applyInPandas(route, f"{schema}, child int")
+    return materialize(rows.join(routers.select("part"), "part", "left_anti").select(*names).union(
+        cut.withColumn("part", F.xxhash64("part", "child")).select(*names)))
+
+
 def nearest_neighbours(rows: DataFrame, is_query, id_col: str, vector_col: str, k: int = 10,
-                       cover: float = COVER) -> DataFrame:
+                       cover: float = COVER, part_rows: int = PART_ROWS, most_parts: int = MOST_PARTS) -> DataFrame:
     """The ``k`` nearest rows found for each query row: ``query_id``, ``rank``, ``id``, ``score``.
 
     Queries are the rows where the condition ``is_query`` holds; candidates are all
@@ -139,32 +179,6 @@ def nearest_neighbours(rows: DataFrame, is_query, id_col: str, vector_col: str,
     # Of equal vectors only the k + 1 smallest ids can appear in an answer.
     ranked = rows.withColumn("_r", F.row_number().over(W.partitionBy("node").orderBy("id"))).where(F.col("_r") <= k + 1)
     held = materialize(ranked.groupBy("node", "vector").agg(F.array_sort(F.collect_set("id")).alias("ids")))
-    total = held.count()
-    empty = "query_id long, rank int, id long, score double"
-    if not total:
-        return rows.sparkSession.createDataFrame([], empty)
-    sample = seeded_sample(held, "node", "vector", total, SAMPLE_ROWS)
-    parts = min(MOST_PARTS, -(-total // PART_ROWS), max(1, len(sample) // 16))
-    router = rows.sparkSession.sparkContext.broadcast(fit_router(sample, parts) if parts > 1 else None)
-
-    def route(several: bool):
-        def run(batches):
-            for batch in batches:
-                table = batch.to_pandas()
-                if not len(table):
-                    continue
-                if router.value is None:
-                    at, part = np.arange(len(table)), np.zeros(len(table), int)
-                else:
-                    chance = router.value(np.stack(table["vector"]))
-                    order = np.argsort(-chance, axis=1, kind="stable")
-                    sums = np.cumsum(np.take_along_axis(chance, order, 1), 1)
-                    wanted = np.hstack([np.ones((len(table), 1), bool), (sums[:, :-1] < cover) & several])
-                    at, nth = np.nonzero(wanted)
-                    part = order[at, nth]
-                yield pa.RecordBatch.from_pandas(table.iloc[at].assign(part=part.astype(np.int32)), preserve_index=False)
-        return run
-
     def compare(members: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
         if not len(members) or not len(visitors):
             return pd.DataFrame({"query": [], "score": [], "ids": []})
@@ -175,9 +189,16 @@ def nearest_neighbours(rows: DataFrame, is_query, id_col: str, vector_col: str,
                              "ids": np.concatenate([ids[near] for near, _ in found])})
 
     asking = rows.where("_asks")
-    members = materialize(held.mapInArrow(route(False), "node long, vector array<double>, ids array<long>, part int"))
-    visitors = materialize(asking.select("node", "vector").distinct().mapInArrow(
-        route(True), "node long, vector array<double>, part int"))
+    whole = F.lit(0).cast("long").alias("part")
+    members, visitors = held.select("*", whole), asking.select("node", "vector", whole).distinct()
+    limit, largest = part_rows, None
+    while True:
+        routers = materialize(_routers(members, limit, part_rows, most_parts))
+        left = routers.agg(F.max("rows")).first()[0]
+        if left is None or left == largest:  # nothing is too large, or cutting no longer helps
+            break
+        members, visitors = _cut(members, routers, 0.0), _cut(visitors, routers, cover)
+        limit, largest = UNEVEN * part_rows, left
     left, right = meet_in_blocks(members, visitors, ["part"], "node")
     scored = left.cogroup(right).applyInPandas(compare, "query long, score double, ids array<long>")
     first = F.row_number().over(W.partitionBy("query").orderBy("score", "id"))

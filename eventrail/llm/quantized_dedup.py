@@ -6,6 +6,11 @@ neighbour within the bound, which the distance to the border between two
 centres tells exactly; table look-ups of code distances, less the stored
 rounding error of the code, rule out most pairs, and the rest are compared by
 their exact cosine.  So no link is lost to the codes.
+
+One set of centres serves tables up to a size.  Beyond it, vectors are cut into
+several stretches with centres of their own, and a list is a combination of them:
+lists multiply with every stretch, so they grow with the table while the centres
+stay few.
 """
 
 from __future__ import annotations
@@ -22,23 +27,40 @@ from eventrail.session import materialize
 
 SAMPLE_ROWS = 8_192
 LIST_ROWS = 1_000
-MOST_LISTS = 512
+MOST_CENTRES = 512
 SUBSPACES = 8
 CODES = 64
 VISITOR_CHUNK = 64
+ROUTED_ROWS = 1_000
 SLACK = 1e-6
 
 
 class Quantizer:
-    """Coarse centres and a code book of residual parts per subspace, fitted on unit vectors."""
-
-    def __init__(self, sample: np.ndarray, lists: int):
-        self.centres = kmeans(sample, lists)
-        residuals = sample - self.centres[squared_distances(sample, self.centres).argmin(1)]
+    """Coarse centres per stretch and a code book of residual parts per subspace, fitted on unit vectors."""
+
+    def __init__(self, sample: np.ndarray, lists: int, most_centres: int = MOST_CENTRES):
+        count = 1
+        while most_centres ** count < lists and count < sample.shape[1]:
+            count += 1
+        self.stretches = np.array_split(np.arange(sample.shape[1]), count)
+        each = next(n for n in range(1, lists + 1) if n ** count >= lists or n == most_centres)
+        self.centres = [kmeans(sample[:, stretch], each) for stretch in self.stretches]
+        self.gaps = []
+        for centres in self.centres:
+            gaps = np.sqrt(squared_distances(centres, centres))
+            self.gaps.append(np.where(gaps > 0, gaps, np.inf))
+        residuals = sample - np.concatenate([centres[squared_distances(sample[:, stretch], centres).argmin(1)]
+                                             for stretch, centres in zip(self.stretches, self.centres)], 1)
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.books = [kmeans(residuals[:, part], CODES) for part in self.parts]
-        gaps = np.sqrt(squared_distances(self.centres, self.centres))
-        self.gaps = np.where(gaps > 0, gaps, np.inf)
+
+    def centre(self, number: int) -> np.ndarray:
+        """The centre of a list."""
+        found = []
+        for centres in reversed(self.centres):
+            number, at = divmod(number, len(centres))
+            found.insert(0, centres[at])
+        return np.concatenate(found)
 
     def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes per subspace and the length of what they leave out."""
@@ -49,12 +71,22 @@ class Quantizer:
     def decode(self, codes: np.ndarray) -> np.ndarray:
         return np.concatenate([book[codes[:, k]] for k, book in enumerate(self.books)], 1)
 
-    def visits(self, points: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Home list of each point, and whether a list can hold a point within ``radius``."""
-        away = squared_distances(points, self.centres)
-        home = away.argmin(1)
-        border = (away - away[np.arange(len(points)), home][:, None]) / (2 * self.gaps[home])
-        return home, border <= radius + SLACK
+    def visits(self, points: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places of points, the lists that can hold a point within ``radius``, and whether it is their own.
+
+        The squared distances to the borders add up over the stretches.
+        """
+        at, lists, own = np.arange(len(points)), np.zeros(len(points), np.int64), np.ones(len(points), bool)
+        gone = np.zeros(len(points))
+        for stretch, centres, gaps in zip(self.stretches, self.centres, self.gaps):
+            away = squared_distances(points[:, stretch], centres)
+            home = away.argmin(1)
+            border = ((away - away[np.arange(len(points)), home][:, None]) / (2 * gaps[home])) ** 2
+            border[np.arange(len(points)), home] = 0
+            i, centre = np.nonzero(gone[:, None] + border[at] <= (radius + SLACK) ** 2)
+            at, lists, own, gone = (at[i], lists[i] * len(centres) + centre, own[i] & (centre == home[at[i]]),
+                                    gone[i] + border[at[i], centre])
+        return at, lists, own
 
     def close(self, residuals: np.ndarray, codes: np.ndarray, errors: np.ndarray, radius: float) -> np.ndarray:
         """Pairs that the code distances, summed from tables, cannot rule out."""
@@ -84,24 +116,22 @@ def linked_vectors(distinct: DataFrame, quantizer: Quantizer, cosine: float) ->
     """
     radius = float(np.sqrt(2 - 2 * cosine))
     model = distinct.sparkSession.sparkContext.broadcast(quantizer)
-    schema = "grouping string, list int, home boolean, node long, copies long, unit array<double>"
+    schema = "grouping string, list long, home boolean, node long, copies long, unit array<double>"
 
     def route(batches):
         for batch in batches:
-            rows = batch.to_pandas()
-            if len(rows):
-                home, visits = model.value.visits(np.stack(rows["unit"]), radius)
-                at, lists = np.nonzero(visits | (np.arange(visits.shape[1]) == home[:, None]))
-                yield pa.RecordBatch.from_pandas(
-                    rows.iloc[at].assign(list=lists.astype(np.int32), home=lists == home[at])[
-                        ["grouping", "list", "home", "node", "copies", "unit"]], preserve_index=False)
+            for start in range(0, batch.num_rows, ROUTED_ROWS):
+                rows = batch.slice(start, ROUTED_ROWS).to_pandas()
+                at, lists, home = model.value.visits(np.stack(rows["unit"]), radius)
+                yield pa.RecordBatch.from_pandas(rows.iloc[at].assign(list=lists, home=home)[
+                    ["grouping", "list", "home", "node", "copies", "unit"]], preserve_index=False)
 
     def compare(members: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
         if not len(members) or not len(visitors):
             return pd.DataFrame({"node": [], "links": [], "near": []})
         held, came = np.stack(members["unit"]), np.stack(visitors["unit"])
         ids, own = members["node"].to_numpy(), visitors["node"].to_numpy()
-        centre = model.value.centres[int(members["list"].iloc[0])]
+        centre = model.value.centre(int(members["list"].iloc[0]))
         codes, errors = model.value.encode(held - centre)
         a, b = [], []
         for at in range(0, len(came), VISITOR_CHUNK):
@@ -124,7 +154,8 @@ def linked_vectors(distinct: DataFrame, quantizer: Quantizer, cosine: float) ->
 
 
 def near_duplicate_vectors(rows: DataFrame, id_col: str, vector_col: str, group_col: str,
-                           cosine: float = 0.98) -> DataFrame:
+                           cosine: float = 0.98, list_rows: int = LIST_ROWS,
+                           most_centres: int = MOST_CENTRES) -> DataFrame:
     """``id``, ``n_links`` and ``component`` (smallest id reached) of every row.
 
     Rows of equal, non-null ``group_col`` link at ``cosine`` or above.  Vectors that
@@ -139,12 +170,15 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str, vector_col: str, group_
     node = F.when(usable(F.col("vector")) & F.col("grouping").isNotNull() & (F.size("vector") == length),
                   F.xxhash64("grouping", F.transform("vector", lambda x: x + F.lit(0.0))))
     rows = rows.withColumn("node", node)
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    # Dividing by a power of two first is exact and keeps the squares of tiny or huge components in range.
+    power = F.pow(F.lit(2.0), F.floor(F.log2(F.array_max(F.transform("vector", F.abs)))))
+    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, x: s + x * x))
     distinct = materialize(
         rows.where("node IS NOT NULL").groupBy("node", "grouping", "vector").agg(
             F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"))
+        .withColumn("power", power).withColumn("scaled", F.transform("vector", lambda x: x / F.col("power")))
         .withColumn("norm", norm).select("node", "grouping", "copies", "first",
-                                         F.transform("vector", lambda x: x / F.col("norm")).alias("unit")))
+                                         F.transform("scaled", lambda x: x / F.col("norm")).alias("unit")))
     total = distinct.count()
     alone = rows.where("node IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     if not total:
@@ -152,7 +186,7 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str, vector_col: str, group_
     sample = seeded_sample(distinct, "node", "unit", total, SAMPLE_ROWS)
     if not len(sample):
         sample = np.array([r.unit for r in distinct.limit(SAMPLE_ROWS).collect()])
-    quantizer = Quantizer(sample, min(MOST_LISTS, -(-total // LIST_ROWS)))
+    quantizer = Quantizer(sample, -(-total // list_rows), most_centres)
     linked = materialize(linked_vectors(distinct, quantizer, cosine))
     roots = connected_components(linked.select(F.col("node").alias("a"), F.col("near").alias("b")))
     counts = linked.groupBy("node").agg(F.sum("links").alias("links"))

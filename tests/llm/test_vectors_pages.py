@@ -32,7 +32,11 @@ def test_linked_vectors_match_brute_force(vectors):
         group = {a: min([group[a], *(group[b] for b in links[a])]) for a in good}
     found = {r.id: (r.n_links, r.component) for r in quantized_dedup.near_duplicate_vectors(
         vectors, "vec_id", "embedding", "label").collect()}
-    assert found == {a: (len(links[a]), group[a]) for a in good} | {i: (0, i) for i in range(900, 905)}
+    want = {a: (len(links[a]), group[a]) for a in good} | {i: (0, i) for i in range(900, 905)}
+    assert found == want
+    # 40 lists, from combinations of four centres each for three stretches of the vectors.
+    many = quantized_dedup.near_duplicate_vectors(vectors, "vec_id", "embedding", "label", list_rows=10, most_centres=4)
+    assert {r.id: (r.n_links, r.component) for r in many.collect()} == want
     assert quantized_dedup.near_duplicate_vectors(vectors.limit(0), "vec_id", "embedding", "label").count() == 0
 
 
@@ -47,6 +51,27 @@ def test_neighbours_are_exact_in_one_part(vectors):
     assert neighbours.nearest_neighbours(vectors.limit(0), F.lit(True), "vec_id", "embedding").count() == 0
 
 
+def test_tiny_vectors_have_a_direction(spark):
+    # Made-up vectors whose squares are too small for a double.
+    rows = [(1, [3e-200, 4e-200], 0), (2, [3.0, 4.0], 0), (3, [4.0, -3.0], 0)]
+    found = quantized_dedup.near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), "vec_id", "embedding", "label")
+    assert {r.id: (r.n_links, r.component) for r in found.collect()} == {1: (1, 1), 2: (1, 1), 3: (0, 3)}
+
+
+def test_parts_cut_twice_reach_the_recall(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(30, 16))[rng.integers(0, 30, 3000)] * 2 + rng.normal(size=(3000, 16)) * 0.5
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, v array<double>")
+    found = neighbours.nearest_neighbours(rows, F.col("id") % 60 == 0, "id", "v", part_rows=100, most_parts=4).collect()
+    hits = 0
+    for query in range(0, 3000, 60):
+        away = ((points - points[query]) ** 2).sum(1)
+        away[query] = np.inf
+        hits += len(set(np.argsort(away)[:10]) & {r.id for r in found if r.query_id == query})
+    assert len(found) == 500 and hits >= 450
+
+
 def test_learned_parts_reach_the_recall():
     rng = np.random.default_rng(2)
     points = rng.normal(size=(40, 16))[rng.integers(0, 40, 4000)] * 2 + rng.normal(size=(4000, 16)) * 0.5
