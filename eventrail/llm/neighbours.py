@@ -178,7 +178,9 @@ def nearest_neighbours(rows: DataFrame, is_query, id_col: str, vector_col: str,
     rows = materialize(rows.where(F.size("vector") == length).distinct().withColumn("node", F.xxhash64("vector")))
     # Of equal vectors only the k + 1 smallest ids can appear in an answer.
     ranked = rows.withColumn("_r", F.row_number().over(W.partitionBy("node").orderBy("id"))).where(F.col("_r") <= k + 1)
-    held = materialize(ranked.groupBy("node", "vector").agg(F.array_sort(F.collect_set("id")).alias("ids")))
+    whole = F.lit(0).cast("long").alias("part")
+    members = materialize(ranked.groupBy("node", "vector").agg(F.array_sort(F.collect_set("id")).alias("ids"))
+                          .select("*", whole))
     def compare(members: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
         if not len(members) or not len(visitors):
             return pd.DataFrame({"query": [], "score": [], "ids": []})
@@ -189,8 +191,7 @@ def nearest_neighbours(rows: DataFrame, is_query, id_col: str, vector_col: str,
                              "ids": np.concatenate([ids[near] for near, _ in found])})
 
     asking = rows.where("_asks")
-    whole = F.lit(0).cast("long").alias("part")
-    members, visitors = held.select("*", whole), asking.select("node", "vector", whole).distinct()
+    visitors = materialize(asking.select("node", "vector", whole).distinct())
     limit, largest = part_rows, None
     while True:
         routers = materialize(_routers(members, limit, part_rows, most_parts))
