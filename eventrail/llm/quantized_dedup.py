@@ -18,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrail.llm.components import connected_components
@@ -153,6 +153,23 @@ def linked_vectors(distinct: DataFrame, quantizer: Quantizer, cosine: float) ->
     return members.cogroup(visitors).applyInPandas(compare, "node long, links long, near long")
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, not again for every component it meets."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _unit(vector: Column) -> Column:
+    """The vector at length 1.
+
+    Dividing by a power of two first is exact and keeps the squares of tiny or
+    huge components in range.
+    """
+    power = F.pow(F.lit(2.0), F.floor(F.log2(F.array_max(F.transform(vector, F.abs)))))
+    scaled = _once(power, lambda p: F.transform(vector, lambda x: x / p))
+    norm = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
+    return _once(scaled, lambda v: _once(norm(v), lambda n: F.transform(v, lambda x: x / n)))
+
+
 def near_duplicate_vectors(rows: DataFrame, id_col: str, vector_col: str, group_col: str,
                            cosine: float = 0.98, list_rows: int = LIST_ROWS,
                            most_centres: int = MOST_CENTRES) -> DataFrame:
@@ -170,15 +187,10 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str, vector_col: str, group_
     node = F.when(usable(F.col("vector")) & F.col("grouping").isNotNull() & (F.size("vector") == length),
                   F.xxhash64("grouping", F.transform("vector", lambda x: x + F.lit(0.0))))
     rows = rows.withColumn("node", node)
-    # Dividing by a power of two first is exact and keeps the squares of tiny or huge components in range.
-    power = F.pow(F.lit(2.0), F.floor(F.log2(F.array_max(F.transform("vector", F.abs)))))
-    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, x: s + x * x))
     distinct = materialize(
         rows.where("node IS NOT NULL").groupBy("node", "grouping", "vector").agg(
             F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"))
-        .withColumn("power", power).withColumn("scaled", F.transform("vector", lambda x: x / F.col("power")))
-        .withColumn("norm", norm).select("node", "grouping", "copies", "first",
-                                         F.transform("scaled", lambda x: x / F.col("norm")).alias("unit")))
+        .select("node", "grouping", "copies", "first", _unit(F.col("vector")).alias("unit")))
     total = distinct.count()
     alone = rows.where("node IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     if not total:
