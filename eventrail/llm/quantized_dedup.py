@@ -11,6 +11,9 @@ One set of centres serves tables up to a size.  Beyond it, vectors are cut into
 several stretches with centres of their own, and a list is a combination of them:
 lists multiply with every stretch, so they grow with the table while the centres
 stay few.
+
+Lists are long and a pair of lists meets only one way, so a vector is sent to few
+places, in the precision it came in.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrail.llm.components import connected_components
@@ -26,12 +29,15 @@ from eventrail.llm.vectors import (common_length, kmeans, meet_in_blocks, seeded
 from eventrail.session import materialize
 
 SAMPLE_ROWS = 8_192
-LIST_ROWS = 1_000
+# Rows of one grouping in a list, and of either side that meet in one task.
+LIST_ROWS = 16_000
 MOST_CENTRES = 512
 SUBSPACES = 8
 CODES = 64
 VISITOR_CHUNK = 64
 ROUTED_ROWS = 1_000
+# Candidate pairs whose vectors are laid side by side at a time.
+PAIRS = 1 << 16
 SLACK = 1e-6
 
 
@@ -107,69 +113,84 @@ def _smallest_linked(a: np.ndarray, b: np.ndarray, nodes: np.ndarray) -> np.ndar
             return least
 
 
-def linked_vectors(distinct: DataFrame, quantizer: Quantizer, cosine: float) -> DataFrame:
+def _units(vectors) -> np.ndarray:
+    """Vectors at length 1, as a matrix.
+
+    Dividing by a power of two first is exact and keeps the squares of tiny or
+    huge components in range.
+    """
+    found = np.stack(vectors).astype(np.float64)
+    found /= 2.0 ** np.floor(np.log2(np.abs(found).max(1)))[:, None]
+    return found / np.linalg.norm(found, axis=1)[:, None]
+
+
+def linked_vectors(distinct: DataFrame, quantizer: Quantizer, cosine: float, block_rows: int = LIST_ROWS) -> DataFrame:
     """``node``, ``links`` (copies of linked vectors) and ``near`` (a node it reaches), in parts.
 
-    ``distinct`` has ``node``, ``unit`` (the vector at length 1), ``grouping`` and
-    ``copies``; only rows of one grouping are compared.  The parts of a node's
-    ``links`` are to be added up; the pairs (node, near) connect what is linked.
+    ``distinct`` has ``node``, ``vector``, ``grouping`` and ``copies``; only rows of
+    one grouping are compared.  The parts of a node's ``links`` are to be added up;
+    the pairs (node, near) connect what is linked.
     """
     radius = float(np.sqrt(2 - 2 * cosine))
     model = distinct.sparkSession.sparkContext.broadcast(quantizer)
-    schema = "grouping string, list long, home boolean, node long, copies long, unit array<double>"
+    kind = distinct.schema["vector"].dataType.simpleString()
+    schema = f"grouping string, node long, copies long, vector {kind}, own long, lists array<long>"
 
     def route(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, ROUTED_ROWS):
-                rows = batch.slice(start, ROUTED_ROWS).to_pandas()
-                at, lists, home = model.value.visits(np.stack(rows["unit"]), radius)
-                yield pa.RecordBatch.from_pandas(rows.iloc[at].assign(list=lists, home=home)[
-                    ["grouping", "list", "home", "node", "copies", "unit"]], preserve_index=False)
+                rows = batch.slice(start, ROUTED_ROWS)
+                at, lists, home = model.value.visits(_units(rows.column("vector").to_pandas()), radius)
+                own = np.zeros(rows.num_rows, np.int64)
+                own[at[home]] = lists[home]
+                # Two lists meet one way only; which one visits alternates, so that all get visitors.
+                goes = home | (((lists + own[at]) % 2 == 1) == (own[at] < lists))
+                order = np.argsort(at[goes], kind="stable")
+                ends = np.cumsum(np.bincount(at[goes], minlength=rows.num_rows))
+                visited = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),
+                                                   pa.array(lists[goes][order], pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(c) for c in ("grouping", "node", "copies", "vector")), pa.array(own), visited],
+                    names=["grouping", "node", "copies", "vector", "own", "lists"])
 
     def compare(members: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
         if not len(members) or not len(visitors):
             return pd.DataFrame({"node": [], "links": [], "near": []})
-        held, came = np.stack(members["unit"]), np.stack(visitors["unit"])
+        held, came = _units(members["vector"]), _units(visitors["vector"])
         ids, own = members["node"].to_numpy(), visitors["node"].to_numpy()
-        centre = model.value.centre(int(members["list"].iloc[0]))
+        copies, brought = members["copies"].to_numpy(), visitors["copies"].to_numpy()
+        number = int(members["list"].iloc[0])
+        guest = visitors["own"].to_numpy() != number
+        centre = model.value.centre(number)
         codes, errors = model.value.encode(held - centre)
-        a, b = [], []
+        both = np.concatenate([own, ids])
+        links, group = np.zeros(len(both), np.int64), np.arange(len(both))
         for at in range(0, len(came), VISITOR_CHUNK):
             chunk = came[at:at + VISITOR_CHUNK]
             i, j = np.nonzero(model.value.close(chunk - centre, codes, errors, radius))
-            linked = (np.einsum("ij,ij->i", chunk[i], held[j]) >= cosine) & (own[at + i] != ids[j])
-            a.append(at + i[linked])
-            b.append(j[linked])
-        a, b = np.concatenate(a), np.concatenate(b)
-        links = np.bincount(a, members["copies"].to_numpy()[b], len(own)).astype(np.int64)
-        least = _smallest_linked(a, b + len(own), np.concatenate([own, ids]))
-        touched = np.unique(b)
-        return pd.DataFrame({"node": np.concatenate([own, ids[touched]]),
-                             "links": np.concatenate([links, np.zeros(len(touched), np.int64)]),
-                             "near": np.concatenate([least[:len(own)], least[len(own) + touched]])})
-
-    routed = materialize(distinct.select("node", "unit", "grouping", "copies").mapInArrow(route, schema))
-    members, visitors = meet_in_blocks(routed.where("home").drop("home"), routed.drop("home"), ["grouping", "list"], "node")
+            for start in range(0, len(i), PAIRS):
+                a, b = i[start:start + PAIRS], j[start:start + PAIRS]
+                linked = (np.einsum("ij,ij->i", chunk[a], held[b]) >= cosine) & (own[at + a] != ids[b])
+                a, b = at + a[linked], b[linked]
+                np.add.at(links, a, copies[b])
+                # Rows of this list visit it too and count for themselves.
+                np.add.at(links, len(own) + b[guest[a]], brought[a[guest[a]]])
+                a, b = group[a], group[len(own) + b]
+                if (a != b).any():
+                    group = _smallest_linked(a[a != b], b[a != b], np.arange(len(both)))[group]
+        least = both.copy()
+        np.minimum.at(least, group, both)
+        near = least[group]
+        told = (links > 0) | (near != both)
+        return pd.DataFrame({"node": both[told], "links": links[told], "near": near[told]})
+
+    routed = materialize(distinct.select("node", "vector", "grouping", "copies").mapInArrow(route, schema))
+    members, visitors = meet_in_blocks(routed.withColumnRenamed("own", "list").drop("lists"),
+                                       routed.withColumn("list", F.explode("lists")).drop("lists"),
+                                       ["grouping", "list"], "node", block_rows)
     return members.cogroup(visitors).applyInPandas(compare, "node long, links long, near long")
 
 
-def _once(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once, not again for every component it meets."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _unit(vector: Column) -> Column:
-    """The vector at length 1.
-
-    Dividing by a power of two first is exact and keeps the squares of tiny or
-    huge components in range.
-    """
-    power = F.pow(F.lit(2.0), F.floor(F.log2(F.array_max(F.transform(vector, F.abs)))))
-    scaled = _once(power, lambda p: F.transform(vector, lambda x: x / p))
-    norm = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
-    return _once(scaled, lambda v: _once(norm(v), lambda n: F.transform(v, lambda x: x / n)))
-
-
 def near_duplicate_vectors(rows: DataFrame, id_col: str, vector_col: str, group_col: str,
                            cosine: float = 0.98, list_rows: int = LIST_ROWS,
                            most_centres: int = MOST_CENTRES) -> DataFrame:
@@ -180,7 +201,9 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str, vector_col: str, group_
     most others link with nothing.  Equal vectors are compared once and counted
     as often as they occur; a repeated id counts as another row.
     """
-    rows = rows.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
+    kind = rows.schema[vector_col].dataType.simpleString()
+    rows = rows.select(F.col(id_col).alias("id"),
+                       F.col(vector_col).cast(kind if kind == "array<float>" else "array<double>").alias("vector"),
                        F.col(group_col).cast("string").alias("grouping"))
     valid = rows.where(usable(F.col("vector")) & F.col("grouping").isNotNull())
     length = common_length(valid, "vector")
@@ -190,19 +213,20 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str, vector_col: str, group_
     distinct = materialize(
         rows.where("node IS NOT NULL").groupBy("node", "grouping", "vector").agg(
             F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"))
-        .select("node", "grouping", "copies", "first", _unit(F.col("vector")).alias("unit")))
-    total = distinct.count()
+        .select("node", "grouping", "copies", "first", "vector"))
+    sizes = distinct.groupBy("grouping").count().agg(F.sum("count").alias("total"), F.max("count").alias("most")).first()
+    total = sizes.total or 0
     alone = rows.where("node IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     if not total:
         return alone
-    sample = seeded_sample(distinct, "node", "unit", total, SAMPLE_ROWS)
+    sample = seeded_sample(distinct, "node", "vector", total, SAMPLE_ROWS)
     if not len(sample):
-        sample = np.array([r.unit for r in distinct.limit(SAMPLE_ROWS).collect()])
-    quantizer = Quantizer(sample, -(-total // list_rows), most_centres)
-    linked = materialize(linked_vectors(distinct, quantizer, cosine))
+        sample = np.array([r.vector for r in distinct.limit(SAMPLE_ROWS).collect()])
+    quantizer = Quantizer(_units(sample), -(-sizes.most // list_rows), most_centres)
+    linked = materialize(linked_vectors(distinct, quantizer, cosine, list_rows))
     roots = connected_components(linked.select(F.col("node").alias("a"), F.col("near").alias("b")))
     counts = linked.groupBy("node").agg(F.sum("links").alias("links"))
-    grouped = (distinct.drop("unit").join(counts, "node", "left").join(roots, "node", "left")
+    grouped = (distinct.drop("vector").join(counts, "node", "left").join(roots, "node", "left")
                .withColumn("root", F.coalesce("root", "node"))
                .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1))
     names = grouped.groupBy("root").agg(F.min("first").alias("component"))

@@ -46,7 +46,7 @@ def kmeans(points: np.ndarray, k: int, rounds: int = 8, seed: int = 5) -> np.nda
     return centres
 
 
-def meet_in_blocks(members: DataFrame, visitors: DataFrame, keys: list[str], node: str):
+def meet_in_blocks(members: DataFrame, visitors: DataFrame, keys: list[str], node: str, block_rows: int = BLOCK_ROWS):
     """Group two tables by ``keys`` so that all pairs of a key meet, in blocks of bounded size.
 
     A key with many rows is cut into blocks of members and of visitors, and each
@@ -56,7 +56,7 @@ def meet_in_blocks(members: DataFrame, visitors: DataFrame, keys: list[str], nod
     # Both sides often come from one table; new column identities keep them apart.
     visitors = visitors.select(*[F.col(c).alias(c) for c in visitors.columns])
     blocks = lambda rows, name: rows.groupBy(*keys).agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(name))
+        F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
     grid = blocks(members, "_down").join(blocks(visitors, "_across"), keys)
     own = lambda n: F.pmod(F.xxhash64(F.lit(11), node), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))

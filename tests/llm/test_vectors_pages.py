@@ -34,12 +34,28 @@ def test_linked_vectors_match_brute_force(vectors):
         vectors, "vec_id", "embedding", "label").collect()}
     want = {a: (len(links[a]), group[a]) for a in good} | {i: (0, i) for i in range(900, 905)}
     assert found == want
-    # 40 lists, from combinations of four centres each for three stretches of the vectors.
+    # About 20 lists, from combinations of three centres each for three stretches of the vectors.
     many = quantized_dedup.near_duplicate_vectors(vectors, "vec_id", "embedding", "label", list_rows=10, most_centres=4)
     assert {r.id: (r.n_links, r.component) for r in many.collect()} == want
     assert quantized_dedup.near_duplicate_vectors(vectors.limit(0), "vec_id", "embedding", "label").count() == 0
 
 
+def test_a_vector_is_sent_to_few_lists(spark, monkeypatch):
+    """Unrelated vectors spread over ten labels meet within their label, not list by list."""
+    rng = np.random.default_rng(6)
+    rows = spark.createDataFrame([(i, p.tolist(), i % 10) for i, p in enumerate(rng.normal(size=(6000, 32)))],
+                                 "id long, v array<float>, label int")
+    sent, meet = [], quantized_dedup.meet_in_blocks
+
+    def counted(members, visitors, *rest):
+        sent.append(members.count() + visitors.count())
+        return meet(members, visitors, *rest)
+
+    monkeypatch.setattr(quantized_dedup, "meet_in_blocks", counted)
+    found = quantized_dedup.near_duplicate_vectors(rows, "id", "v", "label")
+    assert found.count() == 6000 and sum(sent) <= 3 * 6000
+
+
 def test_neighbours_are_exact_in_one_part(vectors):
     found = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, "vec_id", "embedding", k=5).collect()
     points = {r.vec_id: np.array(r.embedding) for r in vectors.collect() if r.vec_id < 900 or r.vec_id == 904}
