@@ -2,9 +2,10 @@
 
 A period is a run of one key's records, each within ``gap`` of the next.  A late
 record extends the period it belongs to, or joins two that were apart so far.
-Open periods lie in checkpointed state with the caller's store of each.  Once the
-watermark rules out further records, an event-time timer closes the period and
-emits it, so every period comes out once whatever the order of arrival.
+Open periods lie in a table in the checkpoint folder with the caller's store of
+each.  A micro-batch streams them and the new records through tasks key by key.
+Once the time reached rules out further records, a period is closed and emitted,
+so every period comes out once whatever the order of arrival.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from eventrail.operators.keyed import KeyedProcessor
-from eventrail.streaming.common import use_rocksdb_state
+from eventrail.session import materialize
+from eventrail.streaming.common import Store, use_rocksdb_state, write_batch_folder
 from eventrail.streaming.router import RECORD_COLS, _start
 
 DAY_US = 86_400_000_000
@@ -36,66 +38,98 @@ class PeriodProcessor(KeyedProcessor):
         """Called when a late record joins two periods: put ``other`` into ``store``."""
 
 
-class Periods(StatefulProcessor):
-    """Keeps a key's open periods as [first time, last time, caller's store]."""
-
-    def __init__(self, factory, gap_us: int, columns: list[str]):
-        self.factory, self.gap_us, self.columns = factory, gap_us, columns
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle, self.proc = handle, self.factory()
-        self.state = handle.getValueState("periods", "periods string")
-
-    def handleInputRows(self, key, rows, timerValues):
-        key = tuple(key)
-        periods = json.loads(self.state.get()[0]) if self.state.exists() else []
-        changed = {}
-        for batch in rows:
-            for record in batch.to_dict("records"):
-                at = int(record["ts_us"])
-                near = [p for p in periods if p[0] - self.gap_us <= at <= p[1] + self.gap_us]
-                if near:
-                    period = near[0]
-                else:
-                    period = [at, at, {}]
-                    self.proc.init(key, period[2])
-                    periods.append(period)
-                self.proc.process(key, record, period[2])
-                for other in near[1:]:
-                    self.proc.merge(key, period[2], other[2])
-                    periods.remove(other)
-                period[0] = min(at, *[p[0] for p in near], period[0])
-                period[1] = max(at, *[p[1] for p in near], period[1])
-                changed[id(period)] = period
-        self.state.update((json.dumps(periods),))
-        for period in changed.values():
-            self.handle.registerTimer((period[1] + self.gap_us) // 1000 + 1)
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        key = tuple(key)
-        reached = timerValues.getCurrentWatermarkInMs() * 1000
-        periods = json.loads(self.state.get()[0]) if self.state.exists() else []
-        ended = [p for p in periods if p[1] + self.gap_us < reached]
-        if ended:
-            open_ones = [p for p in periods if p not in ended]
-            if open_ones:
-                self.state.update((json.dumps(open_ones),))
-            else:
-                self.state.clear()
-            found = [row for p in sorted(ended) for row in self.proc.close(key, p[2])]
-            if found:
-                yield pd.DataFrame(found, columns=self.columns)
-
-    def close(self) -> None:
-        pass
-
-
-def follow_periods(stream: DataFrame, factory, key_cols: list[str], schema: T.StructType, gap_us: int = DAY_US) -> DataFrame:
-    """Run a ``PeriodProcessor`` over a watermarked stream with ``key_cols`` and ``ts_us``, its time in microseconds."""
-    use_rocksdb_state(stream.sparkSession)
-    return stream.groupBy(*key_cols).transformWithStateInPandas(
-        Periods(factory, gap_us, schema.fieldNames()), schema, "Append", "EventTime")
+class Periods:
+    """Follows keys in turn; an open period is [first time, last time, caller's store]."""
+
+    def __init__(self, factory, gap_us: int, reached: int):
+        self.proc, self.gap_us, self.reached = factory(), gap_us, reached
+
+    def take(self, key: tuple, record: dict, periods: list) -> None:
+        """Put a record into its period, opening or joining periods as needed."""
+        at = int(record["ts_us"])
+        near = [p for p in periods if p[0] - self.gap_us <= at <= p[1] + self.gap_us]
+        if near:
+            period = near[0]
+        else:
+            period = [at, at, {}]
+            self.proc.init(key, period[2])
+            periods.append(period)
+        self.proc.process(key, record, period[2])
+        for other in near[1:]:
+            self.proc.merge(key, period[2], other[2])
+            periods.remove(other)
+        period[0] = min(at, *[p[0] for p in near], period[0])
+        period[1] = max(at, *[p[1] for p in near], period[1])
+
+    def end(self, key: tuple, periods: list) -> tuple[list, list]:
+        """The rows of the key's ended periods, and the periods still open."""
+        ended = [p for p in periods if p[1] + self.gap_us < self.reached]
+        return ([row for p in sorted(ended, key=lambda p: p[:2]) for row in self.proc.close(key, p[2])],
+                [p for p in periods if p[1] + self.gap_us >= self.reached])
+
+
+def start_periods(stream: DataFrame, factory, key_cols: list[str], schema: T.StructType, sink: str, checkpoint: str,
+                  lateness: str = LATENESS, gap_us: int = DAY_US, finish=lambda rows: rows,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Run a ``PeriodProcessor`` over a stream with ``key_cols`` (strings), ``ts`` and ``ts_us``, its time in microseconds.
+
+    Records without a key only advance the time.  ``finish`` shapes the rows of a
+    batch's ended periods, which have ``schema``, for the sink.
+    """
+    keys = ", ".join(f"{c} string" for c in key_cols)
+    # The row without a key holds the largest time seen.
+    store = Store(checkpoint, f"{keys}, held string")
+    fields = schema.fieldNames()
+    both = T.StructType([*T._parse_datatype_string(f"{keys}, held string").fields,
+                         *[T.StructField(f"_{f.name}", f.dataType) for f in schema]])
+    keyed = " AND ".join(f"{c} IS NOT NULL" for c in key_cols)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch, before = materialize(batch), store.before(spark, batch_id)
+        times = batch.select("ts").unionByName(before.where(f"NOT ({keyed})").select(
+            F.timestamp_micros(F.col("held").cast("long")).alias("ts")))
+        clock, reached = times.agg(F.unix_micros(F.max("ts")), F.unix_micros(
+            F.max("ts") - F.expr(f"INTERVAL {lateness}"))).first()
+
+        def follow(frames):
+            periods = Periods(factory, gap_us, reached)
+            key, known = None, []
+
+            def leave():
+                """Rows of the key just followed: those of its ended periods, then what stays open."""
+                ended, still = periods.end(key, known)
+                return [*((*[None] * len(key), None, *row) for row in ended),
+                        *((*key, json.dumps(p), *[None] * len(fields)) for p in still)]
+
+            for frame in frames:
+                found = []
+                for record in frame.to_dict("records"):
+                    now = tuple(record[c] for c in key_cols)
+                    if now != key:
+                        found += leave() if key else []
+                        key, known = now, []
+                    held = record.pop("held")
+                    if isinstance(held, str):
+                        known.append(json.loads(held))
+                    else:
+                        periods.take(key, record, known)
+                yield pd.DataFrame(found, columns=both.fieldNames(), dtype=object)
+            if key:
+                yield pd.DataFrame(leave(), columns=both.fieldNames(), dtype=object)
+
+        records = batch.where(keyed).drop("ts").withColumn("held", F.lit(None).cast("string"))
+        rows = before.where(keyed).unionByName(records, allowMissingColumns=True).withColumn(
+            "ts_us", F.coalesce("ts_us", F.lit(0).cast("long")))
+        # Open periods come before the records of their key.
+        out = materialize(rows.repartition(*key_cols).sortWithinPartitions(*key_cols, F.col("held").isNull(), "ts_us")
+                          .mapInPandas(follow, both))
+        write_batch_folder(finish(out.where("held IS NULL").select(*[F.col(f"_{c}").alias(c) for c in fields])),
+                           sink, batch_id)
+        at = spark.createDataFrame([(*[None] * len(key_cols), None if clock is None else str(clock))], store.schema)
+        store.keep(out.where("held IS NOT NULL").select(*key_cols, "held").unionByName(at), batch_id)
+
+    return _start(stream, checkpoint, foreach_batch=publish, trigger=trigger)
 
 
 class Activity(PeriodProcessor):
@@ -128,9 +162,10 @@ def start_activity_periods(stream: DataFrame, sink: str, checkpoint: str, latene
 
     Repeated deliveries are dropped; their ids are kept until the watermark passes them.
     """
-    records = stream.withWatermark("ts", lateness).dropDuplicates([*RECORD_COLS, "ts"]).where("key IS NOT NULL")
+    use_rocksdb_state(stream.sparkSession)
+    records = stream.withWatermark("ts", lateness).dropDuplicates([*RECORD_COLS, "ts"])
     keyed = records.select(F.hex("key").alias("key_hex"), F.unix_micros("ts").alias("ts_us"), "ts")
-    periods = follow_periods(keyed, Activity, ["key_hex"], ACTIVITY, gap_us)
-    out = periods.select(F.unhex("key_hex").alias("key"), F.timestamp_micros("start_us").alias("start_ts"),
-                         F.timestamp_micros("end_us").alias("end_ts"), "records")
-    return _start(out, checkpoint, sink=sink, trigger=trigger)
+    finish = lambda rows: rows.select(
+        F.unhex("key_hex").alias("key"), F.timestamp_micros("start_us").alias("start_ts"),
+        F.timestamp_micros("end_us").alias("end_ts"), "records")
+    return start_periods(keyed, Activity, ["key_hex"], ACTIVITY, sink, checkpoint, lateness, gap_us, finish, trigger)
