@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrail.functions.text import encode_text
-from eventrail.operators.records import distinct_records
+from eventrail.operators.records import distinct_records, first_copies
 from eventrail.operators.routing import Rule, branches, route
 from eventrail.plans import router as R
 from eventrail.session import new_run_dir, path_exists
@@ -49,7 +49,7 @@ def record_outputs(routed: DataFrame, max_bytes: int = R.MAX_BYTES) -> DataFrame
 
 def sorted_out(routed: DataFrame, max_bytes: int = R.MAX_BYTES) -> DataFrame:
     """One row per record under its output, de-duplicated when only one payload is left to move."""
-    return distinct_records(record_outputs(routed, max_bytes))
+    return first_copies(record_outputs(routed, max_bytes), ["output", *R.RECORD_COLS])
 
 
 def check_batch(rows: DataFrame, limit: int, on_invalid: str) -> None:
@@ -162,7 +162,7 @@ def publish_new_records(spark: SparkSession, data_dir: str, root: str, start: Da
     raw = from_positions(read_router_input(spark, data_dir), begin)
     if until is not None:
         end = until.withColumnRenamed("committed_seq", "until")
-        raw = raw.join(end, ["topic", "part_no"]).where("seq < until").drop("until")
+        raw = raw.join(F.broadcast(end), ["topic", "part_no"]).where("seq < until").drop("until")
     rows = sorted_out(R.routed_rows(spark, data_dir, raw=raw))
     reached = next_positions(raw, ROUTER_APP).select("topic", "part_no", "committed_seq")
     return publish_batch(rows, root, positions=reached, stage=stage)

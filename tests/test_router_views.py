@@ -282,3 +282,17 @@ def test_coverage_of_the_overlapping_rule_set(spark, sf001, model):
                 satisfied += 1
         assert cov[order] == (satisfied, taken), route
     assert cov[2][0] > cov[2][1]
+
+
+def test_payloads_are_moved_once_and_not_grouped_by(spark, sf0001):
+    """Positions come to the records, and copies are told apart by their ids."""
+    from eventrail.plans.publish import sorted_out
+    from eventrail.sources.positions import from_positions
+    from eventrail.sources.topics import read_router_input
+
+    positions = spark.createDataFrame([("shop_web", 0, 0)], "topic string, part_no int, committed_seq long")
+    rows = sorted_out(R.routed_rows(spark, sf0001, raw=from_positions(read_router_input(spark, sf0001), positions)))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in plan
+    ids = [tuple(r) for r in rows.select("topic", "part_no", "seq").collect()]
+    assert ids and len(ids) == len(set(ids))
