@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrail.operators.ordered import running_sum
-from eventrail.operators.records import distinct_records
+from eventrail.operators.records import distinct_records, first_copies
 from eventrail.operators.routing import load_rules, route, route_expr
 from eventrail.plans import publish as P
 from eventrail.plans import router as R
@@ -28,12 +28,26 @@ PERCENTS = {"p50_us": 50, "p90_us": 90, "p99_us": 99}
 # ------------------------------------------------------------ changed rules
 
 
-def rerouted(spark: SparkSession, data_dir: str, old: str, new: str, max_bytes: int = R.MAX_BYTES) -> DataFrame:
+def keep_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record once with its decoded payload, written out for judging by several rule sets.
+
+    Decoding costs far more than routing.  The compact text is written only where it
+    differs from the value.
+    """
+    text = F.col("value").cast("string")
+    decoded = R.decode(read_router_input(spark, data_dir)).select(
+        *RECORD_ID, "ts", "value", "key_text", "parse_status", "root_type", "appl_id", "sub_app_id",
+        F.when(F.col("compact") != text, F.col("compact")).alias("compact"))
+    kept = write_table(first_copies(decoded), new_run_dir(spark, "decoded") + "/table")
+    return kept.withColumn("compact", F.when(F.col("parse_status") == "ok", F.coalesce("compact", text)))
+
+
+def rerouted(spark: SparkSession, data_dir: str, decoded: DataFrame, old: str, new: str,
+             max_bytes: int = R.MAX_BYTES) -> DataFrame:
     """Records whose output differs between two rule sets: ``old_output`` and ``new_output``.
 
-    Every payload is decoded once for both.  NULL is the output of an unmatched record.
+    NULL is the output of an unmatched record.
     """
-    decoded = R.decode(read_router_input(spark, data_dir))
     size = R.size_bytes()
 
     def output(rule_set):
@@ -43,20 +57,24 @@ def rerouted(spark: SparkSession, data_dir: str, old: str, new: str, max_bytes:
                 .when(size > max_bytes, "oversize").otherwise(verdict["destination"]))
 
     both = decoded.select(*RECORD_ID, output(old).alias("old_output"), output(new).alias("new_output"))
-    return distinct_records(both.where(~F.col("old_output").eqNullSafe(F.col("new_output"))))
+    return both.where(~F.col("old_output").eqNullSafe(F.col("new_output")))
 
 
-def backfill(spark: SparkSession, data_dir: str, root: str, old: str, new: str) -> DataFrame:
+def backfill(spark: SparkSession, data_dir: str, root: str, old: str, new: str,
+             decoded: DataFrame | None = None) -> DataFrame:
     """Bring the outputs under ``root``, published by rule set ``old``, to those of ``new``; returns the moves.
 
     Only outputs that lose or gain a record are written again, each whole; one that
-    loses all its records is left empty.  The others stay as they are.
+    loses all its records is left empty.  The others stay as they are.  ``decoded`` is the
+    input as ``keep_decoded`` gives it, if there already.
     """
-    moves = write_table(rerouted(spark, data_dir, old, new), new_run_dir(spark, "moves") + "/table")
+    if decoded is None:
+        decoded = keep_decoded(spark, data_dir)
+    moves = write_table(rerouted(spark, data_dir, decoded, old, new), new_run_dir(spark, "moves") + "/table")
     ends = moves.select(F.explode(F.array("old_output", "new_output")).alias("output")).dropna().distinct()
     touched = [r.output for r in ends.collect()]  # a handful: outputs, not records
     if touched:
-        rows = P.sorted_out(R.routed_rows(spark, data_dir, new)).where(F.col("output").isin(touched))
+        rows = P.record_outputs(route(decoded, load_rules(spark, data_dir, new))).where(F.col("output").isin(touched))
         P.publish_batch(rows, root, replaced=touched)
     return moves
 
@@ -64,8 +82,9 @@ def backfill(spark: SparkSession, data_dir: str, root: str, old: str, new: str)
 def rule_change_backfill(spark: SparkSession, data_dir: str, old: str = R.BANNER, new: str = R.BANNER_FIRST) -> DataFrame:
     """Publish under the old rules, correct the outputs for the new ones, and list the records that moved."""
     root = new_run_dir(spark, "rule-change")
-    P.run_router(spark, data_dir, run_dir=root, rule_set=old)
-    moves = backfill(spark, data_dir, root, old, new)
+    decoded = keep_decoded(spark, data_dir)
+    P.publish_batch(P.record_outputs(route(decoded, load_rules(spark, data_dir, old))), root)
+    moves = backfill(spark, data_dir, root, old, new, decoded)
     place = lambda c: F.when(~F.col(c).isin(*P.SET_ASIDE), F.col(c))
     return moves.select(*RECORD_ID, place("old_output").alias("old_destination"),
                         place("new_output").alias("new_destination")).where(

@@ -12,6 +12,7 @@ from eventrail.plans import corrections as C
 from eventrail.plans import publish as P
 from eventrail.plans import router as R
 from eventrail.sources import outputs
+from tests.test_router_views import few_records
 
 ID = ["topic", "part_no", "seq"]
 
@@ -42,6 +43,14 @@ def test_backfilled_outputs_equal_a_run_under_the_new_rules(spark, data, tmp_pat
     assert set(rows(back)) == {(*k[:3], k[4], k[3]) for k in want}
 
 
+def test_a_change_of_rules_decodes_the_input_once(spark, tmp_path, monkeypatch):
+    decode, calls = R.decode, []
+    monkeypatch.setattr(R, "decode", lambda raw: calls.append(raw) or decode(raw))
+    moved = C.rule_change_backfill(spark, few_records(spark, tmp_path)).collect()
+    assert [tuple(r) for r in moved] == [("shop_web", 0, 1, "q", "r")]
+    assert len(calls) == 1
+
+
 def test_only_unconfirmed_records_are_sent_again(spark, data):
     log = defaultdict(list)
     for r in spark.read.parquet(f"{data}/router_log.parquet").collect():

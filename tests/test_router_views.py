@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
 import pytest
 
 from eventrail.plans import audit, publish, router as R
+from eventrail.sources.topics import RAW_ENVELOPE, read_router_input
 from tests.model import classify, field_text, route_record
 from tests.test_router import BANNER_RULES, _model_rows
 
@@ -284,15 +286,26 @@ def test_coverage_of_the_overlapping_rule_set(spark, sf001, model):
     assert cov[2][0] > cov[2][1]
 
 
-def test_payloads_are_moved_once_and_not_grouped_by(spark, sf0001):
+def few_records(spark, folder) -> str:
+    """Made-up records, each delivered twice, and two rule sets that send one of them elsewhere."""
+    payloads = ['{"applId": "a", "subAppId": "x"}', '{"applId":"b","subAppId":"x"}', '{"applId":']
+    records = [("shop_web", 0, n, dt.datetime(2025, 6, 2), b"k", v.encode()) for n, v in enumerate(payloads)]
+    spark.createDataFrame(records * 2, RAW_ENVELOPE).write.parquet(f"{folder}/inbound_records.parquet")
+    rules = [(s, n, f"route-{a}", a, None, to) for s, ends in {R.BANNER: "pq", R.BANNER_FIRST: "pr"}.items()
+             for n, (a, to) in enumerate(zip("ab", ends))]
+    spark.createDataFrame(rules, "rule_set string, rule_order int, route string, appl_id string, sub_app_id string, "
+                                 "destination string").write.parquet(f"{folder}/routing_rules.parquet")
+    return str(folder)
+
+
+def test_payloads_are_moved_once_and_not_grouped_by(spark, tmp_path):
     """Positions come to the records, and copies are told apart by their ids."""
     from eventrail.plans.publish import sorted_out
     from eventrail.sources.positions import from_positions
-    from eventrail.sources.topics import read_router_input
 
-    positions = spark.createDataFrame([("shop_web", 0, 0)], "topic string, part_no int, committed_seq long")
-    rows = sorted_out(R.routed_rows(spark, sf0001, raw=from_positions(read_router_input(spark, sf0001), positions)))
+    data = few_records(spark, tmp_path)
+    positions = spark.createDataFrame([("shop_web", 0, 1)], "topic string, part_no int, committed_seq long")
+    rows = sorted_out(R.routed_rows(spark, data, raw=from_positions(read_router_input(spark, data), positions)))
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in plan
-    ids = [tuple(r) for r in rows.select("topic", "part_no", "seq").collect()]
-    assert ids and len(ids) == len(set(ids))
+    assert sorted((r.seq, r.output) for r in rows.collect()) == [(1, "q"), (2, "corrupt")]
