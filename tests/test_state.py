@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,3 +148,37 @@ def test_merges_write_only_touched_buckets(spark, changelog, tmp_path):
     after = {p.name: sorted(f.name for f in p.glob("*.parquet")) for p in table.glob("bucket=*")}
     assert len(files) > 10 and sum(files[b] != after[b] for b in files) == 1
     assert rows(spark.read.parquet(str(table))) == rows(merge_state(None, changelog.unionByName(change)))
+
+
+def test_streamed_snapshots_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    """A partitioned write sorts its rows first, and a snapshot has far more rows than the changelog."""
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from eventrail.sources.topics import TEXT_ENVELOPE, read_topics_stream
+    from eventrail.streaming.common import read_batch_folders
+    from eventrail.streaming.state import SNAPSHOT_ROWS, read_snapshots, start_snapshotter
+
+    source, sink = str(tmp_path / "source"), str(tmp_path / "sink")
+    at = dt.datetime(2025, 6, 1)
+    rows = [("t", 0, n, at + dt.timedelta(seconds=n), None if n == 2 else f"k{n}", "v") for n in range(4)]
+    spark.createDataFrame(rows, TEXT_ENVELOPE).write.parquet(source)
+    partitioned = []
+    plain = DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda w, *c: partitioned.append(c) or plain(w, *c))
+    query = start_snapshotter(read_topics_stream(spark, source, None, TEXT_ENVELOPE), sink,
+                              str(tmp_path / "checkpoint"), 1000)
+    query.awaitTermination()
+    assert partitioned == []
+    assert sorted((r.tick_seq, r.key) for r in read_snapshots(spark, sink).collect()) == [
+        (0, "k0"), (1, "k0"), (1, "k1"), (3, "k0"), (3, "k1"), (3, "k3")]
+    aside = read_batch_folders(spark, sink, SNAPSHOT_ROWS).where("kind = 'null_key'").collect()
+    assert [(r.tick_seq, r.key) for r in aside] == [(2, None)]
+
+
+def test_buckets_of_ticks_are_spread_over_tasks(spark):
+    """One task per core would leave cores idle while the fullest one writes."""
+    changes = spark.range(400).selectExpr("'t' topic", "0 part_no", "id seq", "timestamp_seconds(id) ts",
+                                          "'k' key", "'v' value")
+    found = S.snapshots(changes, 1000, bucket=10)
+    held = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 400 and max(r["count"] for r in held) <= 50
