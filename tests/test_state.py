@@ -182,3 +182,19 @@ def test_buckets_of_ticks_are_spread_over_tasks(spark):
     found = S.snapshots(changes, 1000, bucket=10)
     held = found.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in held) == 400 and max(r["count"] for r in held) <= 50
+
+
+def test_snapshot_files_hold_whole_microseconds(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from eventrail.plans.snapshotter import SNAPSHOT_TOPIC, run_snapshotter
+    from eventrail.sources.sinks import TIME_FORMAT
+
+    before = spark.conf.get(TIME_FORMAT)
+    changes = spark.range(3).selectExpr("'t' topic", "0 part_no", "id seq", "timestamp_millis(id * 1000 + 7) ts",
+                                        "'k' key", "'v' value")
+    found = run_snapshotter(spark, changes, str(tmp_path)).select("tick_seq", F.unix_micros("tick_ts")).collect()
+    assert sorted(map(tuple, found)) == [(0, 7_000), (1, 1_007_000), (2, 2_007_000)]
+    for file in (tmp_path / SNAPSHOT_TOPIC).glob("*.parquet"):
+        assert pq.ParquetFile(file).schema.column(2).physical_type == "INT64"
+    assert spark.conf.get(TIME_FORMAT) == before
